@@ -16,7 +16,8 @@ from chanlake.operators import images, ingest, marts, quality, reports, staging
 from chanlake.plans import jobs
 from chanlake.sources import lake, results, versions
 from chanlake.sources.storage import fresh_location
-from chanlake.sources.tables import read_table
+from chanlake.sources.tables import CHANNEL_POSTS, LAKE_FILES, read_table
+from chanlake.streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,3 +475,28 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         fresh_location(spark, "full_refresh"),
         D.DEFAULT_AS_OF,
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+
+def lake_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_location(spark, "lake_stream_load")
+    source = streams.file_stream(spark, tables_dir, LAKE_FILES, "lake_files.parquet")
+    return streams.lake_stream_load(
+        source, _raw(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", D.DEFAULT_AS_OF, f"{root}/rejects"
+    )
+
+
+def posts_stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_location(spark, "posts_stream_to_lake")
+    source = streams.file_stream(spark, tables_dir, CHANNEL_POSTS, "channel_posts.parquet")
+    written = streams.posts_stream_to_lake(source, f"{root}/lake", f"{root}/checkpoint")
+    return jobs.normalized_lake_view(written)
+
+
+def channel_daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_location(spark, "channel_daily_counts_stream")
+    source = streams.file_stream(spark, tables_dir, CHANNEL_POSTS, "channel_posts.parquet")
+    return streams.channel_daily_counts_stream(source, f"{root}/state", f"{root}/checkpoint")
