@@ -95,26 +95,61 @@ def lake_days(files: DataFrame) -> list[str]:
     return sorted(days)
 
 
+def day_changes(staged: DataFrame, day: str) -> DataFrame:
+    """The winning loadable record per message id among one day folder's records (path, position order)."""
+    winners = ingest.last_per_id(staged.filter(F.col("day") == F.lit(day)), F.struct(F.col("path"), F.col("pos")))
+    return winners.withColumn("day", F.lit(day))
+
+
 def backfill_by_day(
     files: DataFrame,
     initial: DataFrame,
     table_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Replay the lake one day folder at a time, writing a table version after each day.
-
-    A stopped backfill resumes after the last day whose version finished.
+    """Replay the lake one day folder at a time, in day order, as repeated upserts.
+
+    The table is kept log-structured: each day's upsert is written as that day's
+    change set (one version per day, labelled with the day), and the table after
+    day ``k`` is the initial table with the change sets up to ``k`` applied in day
+    order. Writing a day costs that day's data instead of a full table copy, a
+    stopped backfill resumes at the first day without a finished change set, and
+    the final table is written once as ``<table_root>/table``.
     """
     spark = files.sparkSession
-    days = lake_days(files)
-    done = versions.latest_version(spark, table_root)
-    start = 0
-    if done is not None and done[1] in days:
-        start = days.index(done[1]) + 1
-    current = initial if done is None else versions.read_latest(spark, table_root, empty_table(spark, "message_store"))
-    for day in days[start:]:
-        current = incremental_day_load(files, current, day, table_root, as_of)
-    return current
+    changes_root = f"{table_root}/days"
+    done = {label for _, label, finished in versions.list_versions(spark, changes_root) if finished}
+    days = [d for d in lake_days(files) if d not in done]
+    if days:
+        # Parse and coerce the remaining days once, partitioned by day folder, so each
+        # day's upsert reads only its own partition.
+        staged_root = f"{table_root}/parsed/{len(done):06d}-{days[0]}"
+        accepted = ingest.loadable(ingest.coerce_raw(lake.scan_lake(files))).withColumn(
+            "day", parent_dir_name(F.col("path"))
+        ).filter(F.col("day").isin(days))
+        accepted.write.mode("errorifexists").partitionBy("day").parquet(staged_root)
+        staged = spark.read.parquet(staged_root)
+        for day in days:
+            versions.write_version(day_changes(staged, day), changes_root, day)
+    return table_after_days(spark, initial, table_root, as_of)
+
+
+def table_after_days(
+    spark: SparkSession, initial: DataFrame, table_root: str, as_of: dt.datetime, through: str | None = None
+) -> DataFrame:
+    """The table after applying the finished day change sets (up to day ``through``) to ``initial``; written once."""
+    changes_root = f"{table_root}/days"
+    paths = [
+        versions.version_path(changes_root, n, label)
+        for n, label, finished in versions.list_versions(spark, changes_root)
+        if finished and (through is None or label <= through)
+    ]
+    if not paths:
+        return initial
+    changes = spark.read.parquet(*paths)
+    winners = ingest.last_per_id(changes, F.col("day"))
+    written = versions.write_version(ingest.upsert(initial, winners, as_of), f"{table_root}/table")
+    return spark.read.schema(RAW_MESSAGES).parquet(written)
 
 
 # ---------------------------------------------------------------- star schema
