@@ -54,6 +54,20 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file bodies over all cores before parsing when the input has fewer partitions than cores.
+
+    A lake read from many files already has one partition per file split; a lake
+    held in a few large Parquet row groups would otherwise be parsed by a few tasks.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores)
+
+
 def scan_lake(files: DataFrame) -> DataFrame:
     """One row per object element of each file body that is a JSON array.
 
@@ -62,7 +76,7 @@ def scan_lake(files: DataFrame) -> DataFrame:
     element's ``message_id`` when it is a JSON integer). Files that are empty, not
     JSON or not an array, and elements that are not objects, give no rows.
     """
-    parsed = files.select("path", F.try_parse_json("body").alias("_v"))
+    parsed = spread(files.select("path", "body")).select("path", F.try_parse_json("body").alias("_v"))
     elements = parsed.select(
         "path", F.posexplode(F.try_variant_get("_v", "$", "array<variant>")).alias("pos", "_e")
     )
