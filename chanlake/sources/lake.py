@@ -170,7 +170,9 @@ def write_lake(records: DataFrame, root: str) -> None:
     try:
         (
             records.select(*LAKE_RECORD_FIELDS, "day", "channel_name")
-            .repartition("day", "channel_name")
+            # Rebalance lets adaptive execution split a (day, channel) partition that
+            # holds a large share of the rows over several tasks instead of one.
+            .hint("rebalance", "day", "channel_name")
             .sortWithinPartitions("day", "channel_name", "message_id")
             .write.mode("overwrite")
             .partitionBy("day", "channel_name")
