@@ -27,9 +27,9 @@ class RejectedRecords(RuntimeError):
 # ---------------------------------------------------------------- raw table loads
 
 
-def upsert_lake_records(scan: DataFrame, target: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The raw table after upserting scanned lake records in (day, path, position) order."""
-    accepted = ingest.loadable(ingest.coerce_raw(scan)).withColumn("day", parent_dir_name(F.col("path")))
+def upsert_lake_records(coerced: DataFrame, target: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The raw table after upserting coerced lake records in (day, path, position) order."""
+    accepted = ingest.loadable(coerced).withColumn("day", parent_dir_name(F.col("path")))
     winners = ingest.last_per_id(accepted, ingest.lake_load_order())
     return ingest.upsert(target, winners, as_of)
 
@@ -44,12 +44,14 @@ def _load(
     label: str = "",
 ) -> DataFrame:
     spark = scan.sparkSession
-    rejects = ingest.load_rejects(ingest.coerce_raw(scan))
+    # Parse and coerce once; rejects and the upsert both read the checkpointed records.
+    coerced = materialize(ingest.coerce_raw(scan))
+    rejects = ingest.load_rejects(coerced)
     if strict and rejects.limit(1).count() > 0:
         raise RejectedRecords("lake records would be rejected; nothing was written")
     if rejects_root is not None:
         versions.write_version(rejects, rejects_root, label)
-    written = versions.write_version(upsert_lake_records(scan, target, as_of), table_root, label)
+    written = versions.write_version(upsert_lake_records(coerced, target, as_of), table_root, label)
     return spark.read.schema(RAW_MESSAGES).parquet(written)
 
 
