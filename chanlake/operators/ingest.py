@@ -243,7 +243,7 @@ def coerce_raw(scan: DataFrame) -> DataFrame:
         digits = as_text(key)
         value = (
             F.when(kind(key) == "BIGINT", F.try_variant_get(field(key), "$", "int"))
-            .when(digits.rlike(r"^-?[0-9]+$"), digits.try_cast("int"))
+            .when(digits.rlike(r"^[0-9]+$"), digits.try_cast("int"))
         )
         return F.when(~present(key), F.lit(0)).otherwise(value)
 
