@@ -335,7 +335,7 @@ def upsert(target: DataFrame, winners: DataFrame, as_of: dt.datetime, replace: b
 
 def batch_from_posts(messages: DataFrame) -> DataFrame:
     """Flattened posts as raw-table candidates: dates parsed, the record kept as JSON."""
-    record = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]))
+    record = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
     return messages.select(
         "message_id",
         "channel_name",
