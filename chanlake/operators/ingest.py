@@ -310,27 +310,41 @@ def upsert(target: DataFrame, winners: DataFrame, as_of: dt.datetime, replace: b
     for a new id). Replace: the incoming row replaces the whole stored row, with
     ``scraped_at = as_of`` and a NULL media flag read as false. Untouched rows
     stay as they are. Presence is taken from a marker column, never from NULLs.
+
+    The plan is a left join of the table with the incoming rows plus the incoming
+    rows whose id the table lacks. Unlike a full outer join, both joins can keep the
+    large table in place: when the batch is small, adaptive execution broadcasts it
+    (after measuring it), and finding new ids reads only the table's id column.
     """
-    t = target.select(*RAW_MESSAGE_COLUMNS).withColumn("_t", F.lit(True)).alias("t")
-    w = winners.select(*MESSAGE_FIELDS, "raw_data").withColumn("_w", F.lit(True)).alias("w")
-    joined = t.join(w, F.col("t.message_id") == F.col("w.message_id"), "full_outer")
-    incoming = F.coalesce(F.col("w._w"), F.lit(False))
-    stored = F.coalesce(F.col("t._t"), F.lit(False))
+    w = winners.select(*MESSAGE_FIELDS, "raw_data").withColumn("_w", F.lit(True))
+    incoming_cols = [F.col(c).alias(f"_in_{c}") for c in MESSAGE_FIELDS[1:] + ["raw_data"]]
+    incoming = w.select("message_id", "_w", *incoming_cols)
+    stored = target.select(*RAW_MESSAGE_COLUMNS).join(incoming, on="message_id", how="left")
+    hit = F.coalesce(F.col("_w"), F.lit(False))
 
     def pick(c):
         if replace and c == "has_media":
-            return F.when(incoming, F.coalesce(F.col("w.has_media"), F.lit(False))).otherwise(F.col("t.has_media"))
-        return F.when(incoming, F.col(f"w.{c}")).otherwise(F.col(f"t.{c}"))
+            return F.when(hit, F.coalesce(F.col(f"_in_{c}"), F.lit(False))).otherwise(F.col(c))
+        return F.when(hit, F.col(f"_in_{c}")).otherwise(F.col(c))
 
-    if replace:
-        scraped = F.when(incoming, ntz_literal(as_of)).otherwise(F.col("t.scraped_at"))
-    else:
-        scraped = F.when(stored, F.col("t.scraped_at")).otherwise(ntz_literal(as_of))
-    return joined.select(
-        *[pick(c).alias(c) for c in MESSAGE_FIELDS],
+    scraped = F.when(hit, ntz_literal(as_of)).otherwise(F.col("scraped_at")) if replace else F.col("scraped_at")
+    updated = stored.select(
+        "message_id",
+        *[pick(c).alias(c) for c in MESSAGE_FIELDS[1:]],
         scraped.alias("scraped_at"),
         pick("raw_data").alias("raw_data"),
     )
+    known = target.select("message_id").join(w.select("message_id"), on="message_id", how="left_semi")
+    fresh = w.join(known, on="message_id", how="left_anti")
+    added = fresh.select(
+        *[
+            (F.coalesce(F.col(c), F.lit(False)) if replace and c == "has_media" else F.col(c)).alias(c)
+            for c in MESSAGE_FIELDS
+        ],
+        ntz_literal(as_of).alias("scraped_at"),
+        "raw_data",
+    )
+    return updated.unionByName(added)
 
 
 def batch_from_posts(messages: DataFrame) -> DataFrame:
