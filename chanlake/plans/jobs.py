@@ -30,7 +30,8 @@ class RejectedRecords(RuntimeError):
 def upsert_lake_records(coerced: DataFrame, target: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The raw table after upserting coerced lake records in (day, path, position) order."""
     accepted = ingest.loadable(coerced).withColumn("day", parent_dir_name(F.col("path")))
-    winners = ingest.last_per_id(accepted, ingest.lake_load_order())
+    # The upsert reads the winners in three branches; compute them once.
+    winners = materialize(ingest.last_per_id(accepted, ingest.lake_load_order()))
     return ingest.upsert(target, winners, as_of)
 
 
@@ -149,7 +150,7 @@ def table_after_days(
     if not paths:
         return initial
     changes = spark.read.parquet(*paths)
-    winners = ingest.last_per_id(changes, F.col("day"))
+    winners = materialize(ingest.last_per_id(changes, F.col("day")))
     written = versions.write_version(ingest.upsert(initial, winners, as_of), f"{table_root}/table")
     return spark.read.schema(RAW_MESSAGES).parquet(written)
 
