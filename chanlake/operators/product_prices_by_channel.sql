@@ -1,8 +1,8 @@
 WITH priced AS (
   SELECT channel_name, message_text,
-         TRY_CAST(replace(regexp_extract(message_text, '(\d[\d,]*) *(?i:birr|etb|ብር)', 1), ',', '') AS BIGINT) AS price
+         TRY_CAST(replace(regexp_extract(message_text, '(\d{1,3}(?:,\d{3})+|\d+) *(?i:birr|etb|ብር)', 1), ',', '') AS BIGINT) AS price
   FROM message_store
-  WHERE regexp_extract(message_text, '(\d[\d,]*) *(?i:birr|etb|ብር)', 1) <> ''
+  WHERE regexp_extract(message_text, '(\d{1,3}(?:,\d{3})+|\d+) *(?i:birr|etb|ብር)', 1) <> ''
 ),
 mentions AS (
   SELECT t.position, t.product, p.channel_name, p.price

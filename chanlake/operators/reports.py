@@ -38,8 +38,8 @@ PRODUCT_TERMS = (
 # The terms counted by the keyword summary.
 MAIN_PRODUCT_TERMS = PRODUCT_TERMS[:7]
 
-# A price: digits, optionally grouped by commas, then optional spaces and a currency (birr, ETB or ብር).
-PRICE_PATTERN = r"(\d[\d,]*) *(?i:birr|etb|ብር)"
+# A price: digits, optionally grouped in thousands by commas, then optional spaces and a currency (birr, ETB or ብር).
+PRICE_PATTERN = r"(\d{1,3}(?:,\d{3})+|\d+) *(?i:birr|etb|ብር)"
 
 
 def _check_range(name: str, value: int, low: int, high: int) -> None:

@@ -80,3 +80,20 @@ def test_top_products_parameters(spark, sf001):
             pass
         else:
             raise AssertionError("limit out of range must fail")
+
+
+def test_first_price(spark):
+    # Advert texts made up for the test.
+    texts = [
+        ("Paracetamol 1,250 birr, then 300 birr", 1250),
+        ("Price: 12,50 birr", 50),
+        ("ETB 500 only", None),
+        ("Serum 500ETB", 500),
+        ("ክሬም 300 ብር", 300),
+        ("Lotion 45 Birr", 45),
+        ("no price here", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
+    got = [r[0] for r in df.select(reports.first_price(F.col("t"))).collect()]
+    assert got == [p for _, p in texts]
