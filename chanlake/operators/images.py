@@ -311,3 +311,36 @@ def detect_objects(
             )
 
     return images.select("path", "content").mapInPandas(run, DETECTOR_OUTPUT)
+
+
+def image_types_by_channel(enriched: DataFrame) -> DataFrame:
+    """Per channel: images by category, medical images and the promotional share in percent.
+
+    Each image counts once, with its latest detector run (paths compared with
+    backslashes read as ``/``), so rerunning the detector does not inflate counts.
+    One aggregation over the channel after a max-by per image; both aggregate
+    map-side first.
+    """
+    from chanlake.functions.numeric import ratio_half_up
+
+    latest = (
+        enriched.withColumn("_path", slash_path(F.col("image_path")))
+        .groupBy("_path")
+        .agg(F.max_by(F.struct("channel", "category", "is_medical"), F.struct("processed_at", "image_path")).alias("_r"))
+        .select("_r.*")
+    )
+    counts = latest.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("images"),
+        *[F.count_if(F.col("category") == c).alias(c) for c in ("promotional", "product_display", "lifestyle", "other")],
+        F.count_if(F.coalesce(F.col("is_medical"), F.lit(False))).alias("medical_images"),
+    )
+    return counts.select(
+        "channel",
+        "images",
+        "promotional",
+        "product_display",
+        "lifestyle",
+        "other",
+        "medical_images",
+        ratio_half_up(F.col("promotional") * F.lit(100), F.col("images")).alias("promotional_share"),
+    ).orderBy(F.desc("images"), "channel")

@@ -500,3 +500,7 @@ def channel_daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_location(spark, "channel_daily_counts_stream")
     source = streams.file_stream(spark, tables_dir, CHANNEL_POSTS, "channel_posts.parquet")
     return streams.channel_daily_counts_stream(source, f"{root}/state", f"{root}/checkpoint")
+
+
+def image_types_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return images.image_types_by_channel(_enriched(spark, tables_dir))
