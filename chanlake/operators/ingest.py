@@ -8,6 +8,7 @@ before the shuffle and a hot key never sorts in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -294,15 +295,25 @@ def loadable(coerced: DataFrame) -> DataFrame:
     return coerced.filter(reject_reason(F.col("message_id"), F.col("channel_name")).isNull())
 
 
-def last_per_id(batch: DataFrame, order: Column) -> DataFrame:
-    """Per message id, the batch row that comes last in ``order`` (nine message columns and ``raw_data``)."""
-    winner = F.max_by(F.struct(*[F.col(c) for c in MESSAGE_FIELDS + ["raw_data"]]), order)
-    return batch.groupBy("message_id").agg(winner.alias("_w")).select(
-        "message_id", *[F.col(f"_w.{c}").alias(c) for c in MESSAGE_FIELDS[1:] + ["raw_data"]]
-    )
-
+def last_per_id(batch: DataFrame, order: Column, keys: Sequence[str] = ("message_id",)) -> DataFrame:
+    """Per key (``message_id`` by default), the batch row that comes last in ``order``.
 
-def upsert(target: DataFrame, winners: DataFrame, as_of: dt.datetime, replace: bool = False) -> DataFrame:
+    Returns the nine message columns and ``raw_data``.
+    """
+    others = [c for c in MESSAGE_FIELDS + ["raw_data"] if c not in keys]
+    winner = F.max_by(F.struct(*[F.col(c) for c in others]), order)
+    return batch.groupBy(*keys).agg(winner.alias("_w")).select(
+        *[F.col(k) for k in keys], *[F.col(f"_w.{c}").alias(c) for c in others]
+    ).select(*MESSAGE_FIELDS, "raw_data")
+
+
+def upsert(
+    target: DataFrame,
+    winners: DataFrame,
+    as_of: dt.datetime,
+    replace: bool = False,
+    keys: Sequence[str] = ("message_id",),
+) -> DataFrame:
     """Apply one row per message id to the raw table.
 
     Upsert (default): the incoming row replaces the nine message columns and
@@ -310,32 +321,35 @@ def upsert(target: DataFrame, winners: DataFrame, as_of: dt.datetime, replace: b
     for a new id). Replace: the incoming row replaces the whole stored row, with
     ``scraped_at = as_of`` and a NULL media flag read as false. Untouched rows
     stay as they are. Presence is taken from a marker column, never from NULLs.
+    ``keys`` names the columns that identify a row (``message_id`` by default).
 
     The plan is a left join of the table with the incoming rows plus the incoming
     rows whose id the table lacks. Unlike a full outer join, both joins can keep the
     large table in place: when the batch is small, adaptive execution broadcasts it
     (after measuring it), and finding new ids reads only the table's id column.
     """
+    keys = list(keys)
+    values = [c for c in MESSAGE_FIELDS + ["raw_data"] if c not in keys]
     w = winners.select(*MESSAGE_FIELDS, "raw_data").withColumn("_w", F.lit(True))
-    incoming_cols = [F.col(c).alias(f"_in_{c}") for c in MESSAGE_FIELDS[1:] + ["raw_data"]]
-    incoming = w.select("message_id", "_w", *incoming_cols)
-    stored = target.select(*RAW_MESSAGE_COLUMNS).join(incoming, on="message_id", how="left")
+    incoming = w.select(*keys, "_w", *[F.col(c).alias(f"_in_{c}") for c in values])
+    stored = target.select(*RAW_MESSAGE_COLUMNS).join(incoming, on=keys, how="left")
     hit = F.coalesce(F.col("_w"), F.lit(False))
 
     def pick(c):
+        if c in keys:
+            return F.col(c)
         if replace and c == "has_media":
             return F.when(hit, F.coalesce(F.col(f"_in_{c}"), F.lit(False))).otherwise(F.col(c))
         return F.when(hit, F.col(f"_in_{c}")).otherwise(F.col(c))
 
     scraped = F.when(hit, ntz_literal(as_of)).otherwise(F.col("scraped_at")) if replace else F.col("scraped_at")
     updated = stored.select(
-        "message_id",
-        *[pick(c).alias(c) for c in MESSAGE_FIELDS[1:]],
+        *[pick(c).alias(c) for c in MESSAGE_FIELDS],
         scraped.alias("scraped_at"),
         pick("raw_data").alias("raw_data"),
     )
-    known = target.select("message_id").join(w.select("message_id"), on="message_id", how="left_semi")
-    fresh = w.join(known, on="message_id", how="left_anti")
+    known = target.select(*keys).join(w.select(*keys), on=keys, how="left_semi")
+    fresh = w.join(known, on=keys, how="left_anti")
     added = fresh.select(
         *[
             (F.coalesce(F.col(c), F.lit(False)) if replace and c == "has_media" else F.col(c)).alias(c)
@@ -365,10 +379,20 @@ def posts_order() -> Column:
     return F.struct(F.col("fetched_at"), F.col("views"), F.col("raw_data"))
 
 
-def upsert_messages(target: DataFrame, messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Upsert flattened posts into the raw table: last fetch wins per message id, first load time kept."""
+def upsert_messages(
+    target: DataFrame,
+    messages: DataFrame,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    keys: Sequence[str] = ("message_id",),
+) -> DataFrame:
+    """Upsert flattened posts into the raw table: last fetch wins per key, first load time kept.
+
+    The key is ``message_id`` alone by default, as the raw table's primary key;
+    platform ids repeat across channels, so ``keys=("channel_name", "message_id")``
+    keeps posts of different channels apart.
+    """
     batch = batch_from_posts(messages)
-    return upsert(target, last_per_id(batch, posts_order()), as_of)
+    return upsert(target, last_per_id(batch, posts_order(), keys), as_of, keys=keys)
 
 
 def replace_messages(target: DataFrame, messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

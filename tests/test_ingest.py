@@ -220,3 +220,15 @@ def test_backfill_equals_full_load(spark, scratch):
     # A rerun resumes after the last finished day and changes nothing.
     again = jobs.backfill_by_day(files, target, f"{scratch}/back", AS_OF)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, back.collect()))
+
+
+def test_upsert_with_channel_in_the_key(spark):
+    target = spark.createDataFrame([raw_row(1, 5)], RAW_MESSAGES)
+    batch = ingest.normalize_messages(
+        posts_df(spark, [post(1, 50, T0, channel="other"), post(1, 70, T0, channel="chan")])
+    )
+    by_id = ingest.upsert_messages(target, batch, AS_OF).collect()
+    assert len(by_id) == 1
+    both = {(r.channel_name, r.message_id): r.views for r in
+            ingest.upsert_messages(target, batch, AS_OF, keys=("channel_name", "message_id")).collect()}
+    assert both == {("chan", 1): 70, ("other", 1): 50}
