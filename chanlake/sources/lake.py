@@ -164,22 +164,17 @@ def write_lake(records: DataFrame, root: str) -> None:
     (dynamic partition overwrite); other partitions are untouched. Empty input
     writes nothing.
     """
-    spark = records.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            records.select(*LAKE_RECORD_FIELDS, "day", "channel_name")
-            # Rebalance lets adaptive execution split a (day, channel) partition that
-            # holds a large share of the rows over several tasks instead of one.
-            .hint("rebalance", "day", "channel_name")
-            .sortWithinPartitions("day", "channel_name", "message_id")
-            .write.mode("overwrite")
-            .partitionBy("day", "channel_name")
-            .json(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        records.select(*LAKE_RECORD_FIELDS, "day", "channel_name")
+        # Rebalance lets adaptive execution split a (day, channel) partition that
+        # holds a large share of the rows over several tasks instead of one.
+        .hint("rebalance", "day", "channel_name")
+        .sortWithinPartitions("day", "channel_name", "message_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "channel_name")
+        .json(root)
+    )
 
 
 def read_written_lake(spark: SparkSession, root: str) -> DataFrame:
