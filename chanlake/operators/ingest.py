@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT
@@ -35,8 +35,6 @@ def normalize_channels(lists: DataFrame) -> DataFrame:
     channel = F.when(stripped.contains("t.me/"), link_name).otherwise(stripped)
     kept = items.select("list_id", "_at", channel.alias("channel")).filter(F.col("channel") != "")
     # Channel lists are configuration: a list is one short text, so this window is small.
-    from pyspark.sql import Window
-
     order = Window.partitionBy("list_id").orderBy("_at")
     return kept.select("list_id", (F.row_number().over(order) - 1).cast("int").alias("pos"), "channel")
 
@@ -91,8 +89,6 @@ def latest_per_channel(
     limit before the shuffle, so a large channel contributes at most ``limit`` rows
     per task.
     """
-    from pyspark.sql import Window
-
     if limit < 1:
         raise ValueError("limit must be positive")
     chosen = posts
@@ -134,14 +130,11 @@ def attach_media(messages: DataFrame, image_files: DataFrame) -> DataFrame:
     stored = image_files.select(F.col("path").alias("_candidate"), F.lit(True).alias("_stored"))
     joined = keyed.join(stored, on="_candidate", how="left")
     found = F.coalesce(F.col("_stored"), F.lit(False))
-    return joined.select(
-        *[
-            F.when(found, F.col("_candidate")).otherwise(F.col("image_path")).alias(c)
-            if c == "image_path"
-            else (F.when(found, F.lit(True)).otherwise(F.col("has_media")).alias(c) if c == "has_media" else F.col(c))
-            for c in messages.columns
-        ]
-    )
+    replaced = {
+        "image_path": F.when(found, F.col("_candidate")).otherwise(F.col("image_path")),
+        "has_media": F.when(found, F.lit(True)).otherwise(F.col("has_media")),
+    }
+    return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in messages.columns])
 
 
 def lake_day(message_date_text: Column) -> Column:

@@ -97,8 +97,9 @@ def content_categories(staged: DataFrame) -> DataFrame:
     return staged.select("message_id", content_category(F.col("message_text")).alias("content_category"))
 
 
-def has_text(staged_length) -> F.Column:
-    return staged_length > 0
+def has_text(message_length):
+    """Whether a message has text: its staged length is positive."""
+    return message_length > 0
 
 
 def total_engagement(views, forwards, replies):
