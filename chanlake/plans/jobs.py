@@ -17,7 +17,7 @@ from chanlake.functions.paths import parent_dir_name
 from chanlake.operators import images, ingest, marts, quality, staging
 from chanlake.sources import lake, results, versions
 from chanlake.sources.storage import materialize
-from chanlake.sources.tables import RAW_MESSAGES, empty_table
+from chanlake.sources.tables import RAW_MESSAGES
 
 
 class RejectedRecords(RuntimeError):
