@@ -334,6 +334,24 @@ def weekly_trends(raw: DataFrame) -> DataFrame:
     )
 
 
+def weekly_trends_by_channel(raw: DataFrame) -> DataFrame:
+    """Posts and unrounded mean views per channel name (as stored) and ISO week, for per-channel trend lines."""
+    day = F.to_date("message_date")
+    return (
+        raw.filter(F.col("message_date").isNotNull())
+        .select(
+            "channel_name",
+            F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
+            F.weekofyear(day).alias("iso_week"),
+            F.trunc(day, "week").alias("week_start"),
+            "views",
+        )
+        .groupBy("channel_name", "iso_year", "iso_week", "week_start")
+        .agg(F.count(F.lit(1)).alias("messages"), F.avg("views").alias("avg_views"))
+        .orderBy("channel_name", "week_start")
+    )
+
+
 def _top_by_views(rows: DataFrame, k: int) -> DataFrame:
     """The ``k`` most viewed rows, NULL views last, ties by message id; ranked 1..k."""
     order = [F.desc_nulls_last("views"), F.asc("message_id")]

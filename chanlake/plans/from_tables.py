@@ -504,3 +504,7 @@ def channel_daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 def image_types_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return images.image_types_by_channel(_enriched(spark, tables_dir))
+
+
+def weekly_trends_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekly_trends_by_channel(_raw(spark, tables_dir))
