@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the query names")
     args = parser.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(query_names()))
+        for name in query_names():
+            print(f"{name:32} {getattr(from_tables, name).__doc__}")
         return
     if args.query not in query_names():
         parser.error(f"unknown query {args.query!r}; see --list")
