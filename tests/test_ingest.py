@@ -232,3 +232,18 @@ def test_upsert_with_channel_in_the_key(spark):
     both = {(r.channel_name, r.message_id): r.views for r in
             ingest.upsert_messages(target, batch, AS_OF, keys=("channel_name", "message_id")).collect()}
     assert both == {("chan", 1): 70, ("other", 1): 50}
+
+
+def test_coerced_dates_agree_with_python_iso_parser(spark, sf001):
+    from chanlake.sources.tables import read_table
+
+    rows = ingest.coerce_raw(lake.scan_lake(read_table(spark, sf001, "lake_files"))).select("raw_data", "message_date").collect()
+    for r in rows:
+        text = json.loads(r.raw_data).get("message_date")
+        try:
+            want = dt.datetime.fromisoformat(text) if isinstance(text, str) else None
+        except ValueError:
+            want = None
+        if want is not None and want.tzinfo is not None:
+            want = want.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert r.message_date == want, text
