@@ -212,7 +212,9 @@ def append_detections(enriched: DataFrame, table: DataFrame | None = None) -> Da
     spark = enriched.sparkSession
     if table is None:
         table = spark.createDataFrame([], DETECTION_TABLE)
-    current_max = table.agg(F.coalesce(F.max("detection_id"), F.lit(0)).alias("m")).first()["m"]
+        current_max = 0
+    else:
+        current_max = table.agg(F.coalesce(F.max("detection_id"), F.lit(0)).alias("m")).first()["m"]
     rows = enriched.select(
         "message_id",
         F.col("channel").alias("channel_name"),
