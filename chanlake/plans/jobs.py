@@ -302,10 +302,27 @@ def enrich_images_job(
 # ---------------------------------------------------------------- data checks and the full run
 
 
-def run_checks(raw: DataFrame, out_root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run the check suite on the star schema of ``raw``, storing every check's failing rows."""
+def run_checks(
+    raw: DataFrame,
+    out_root: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    models: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Run the check suite on the star schema of ``raw``, storing every check's failing rows.
+
+    The four models are computed once (written as Parquet under ``out_root``, or
+    taken from ``models`` when the marts were just written) and every check reads
+    only the columns it tests, instead of each of the thirty checks recomputing
+    staging and the marts from the raw table.
+    """
     spark = raw.sparkSession
-    summary, failing = quality.check_suite(star_schema(raw, as_of), as_of)
+    if models is None:
+        models = {}
+        for name, df in star_schema(raw, as_of).items():
+            # Parquet, not a checkpoint, so each check reads only the columns it tests.
+            df.write.mode("errorifexists").parquet(f"{out_root}/models/{name}")
+            models[name] = spark.read.schema(df.schema).parquet(f"{out_root}/models/{name}")
+    summary, failing = quality.check_suite(models, as_of)
     for name, rows in failing.items():
         rows.write.mode("errorifexists").parquet(f"{out_root}/failures/{name}")
     written = versions.write_version(summary, f"{out_root}/summary")
@@ -344,7 +361,15 @@ def full_refresh_run(
     except Exception:
         stages.append(("enrich", "failed", 0))
     try:
-        summary = run_checks(table, f"{out_root}/checks", as_of)
+        marts_root = f"{out_root}/marts"
+        models = {name: read_mart(spark, marts_root, name) for name in MART_NAMES}
+        staged_path = f"{out_root}/checks/models/stg_messages"
+        staging.staged_messages(table).write.mode("errorifexists").parquet(staged_path)
+        models["stg_messages"] = spark.read.parquet(staged_path)
+    except Exception:
+        models = None
+    try:
+        summary = run_checks(table, f"{out_root}/checks", as_of, models)
         failures = summary.agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0]
         stages.append(("test", "ok" if failures == 0 else "failed", failures))
     except Exception:
