@@ -322,9 +322,24 @@ def run_checks(
             # Parquet, not a checkpoint, so each check reads only the columns it tests.
             df.write.mode("errorifexists").parquet(f"{out_root}/models/{name}")
             models[name] = spark.read.schema(df.schema).parquet(f"{out_root}/models/{name}")
-    summary, failing = quality.check_suite(models, as_of)
+    _, failing = quality.check_suite(models, as_of)
+    # All failing rows in one job, as one table partitioned by check; each row is
+    # kept whole as JSON, since the checks have different columns.
+    stored_rows = None
     for name, rows in failing.items():
-        rows.write.mode("errorifexists").parquet(f"{out_root}/failures/{name}")
+        part = rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"), F.lit(name).alias("check_name"))
+        stored_rows = part if stored_rows is None else stored_rows.unionByName(part)
+    failures_path = f"{out_root}/failures"
+    stored_rows.write.mode("errorifexists").partitionBy("check_name").parquet(failures_path)
+    stored = spark.read.schema("row string, check_name string").parquet(failures_path)
+    counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
+    # The thirty check names are fixed configuration, not data.
+    names = spark.createDataFrame([(name,) for name in failing], "check_name string")
+    summary = names.join(counts, on="check_name", how="left").select(
+        "check_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"),
+        (F.coalesce(F.col("n"), F.lit(0)) == 0).alias("passed"),
+    )
     written = versions.write_version(summary, f"{out_root}/summary")
     return spark.read.parquet(written)
 

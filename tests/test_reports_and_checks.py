@@ -97,3 +97,12 @@ def test_first_price(spark):
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
     got = [r[0] for r in df.select(reports.first_price(F.col("t"))).collect()]
     assert got == [p for _, p in texts]
+
+
+def test_stored_check_failures_match_the_suite(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "message_store")
+    job = {r.check_name: (r.failures, r.passed) for r in jobs.run_checks(raw, f"{scratch}/checks").collect()}
+    summary, _ = quality.check_suite(jobs.star_schema(raw, DEFAULT_AS_OF), DEFAULT_AS_OF)
+    assert job == {r.check_name: (r.failures, r.passed) for r in summary.collect()}
+    stored = spark.read.parquet(f"{scratch}/checks/failures")
+    assert stored.count() == sum(f for f, _ in job.values())
