@@ -17,7 +17,7 @@ from chanlake.functions.paths import parent_dir_name
 from chanlake.operators import images, ingest, marts, quality, staging
 from chanlake.sources import lake, results, versions
 from chanlake.sources.storage import materialize
-from chanlake.sources.tables import RAW_MESSAGES
+from chanlake.sources.tables import MESSAGE_FIELDS, RAW_MESSAGES
 
 
 class RejectedRecords(RuntimeError):
@@ -98,10 +98,18 @@ def lake_days(files: DataFrame) -> list[str]:
     return sorted(days)
 
 
+def day_winners(accepted: DataFrame) -> DataFrame:
+    """Per day folder and message id, the loadable record that comes last in (path, position) order."""
+    fields = [c for c in MESSAGE_FIELDS + ["raw_data"] if c != "message_id"]
+    winner = F.max_by(F.struct(*[F.col(c) for c in fields]), F.struct(F.col("path"), F.col("pos")))
+    return accepted.groupBy("day", "message_id").agg(winner.alias("_w")).select(
+        "day", "message_id", *[F.col(f"_w.{c}").alias(c) for c in fields]
+    )
+
+
 def day_changes(staged: DataFrame, day: str) -> DataFrame:
-    """The winning loadable record per message id among one day folder's records (path, position order)."""
-    winners = ingest.last_per_id(staged.filter(F.col("day") == F.lit(day)), F.struct(F.col("path"), F.col("pos")))
-    return winners.withColumn("day", F.lit(day))
+    """One day's change set from the staged day winners (a pruned partition read)."""
+    return staged.filter(F.col("day") == F.lit(day)).select(*MESSAGE_FIELDS, "raw_data", "day")
 
 
 def backfill_by_day(
@@ -124,13 +132,13 @@ def backfill_by_day(
     done = {label for _, label, finished in versions.list_versions(spark, changes_root) if finished}
     days = [d for d in lake_days(files) if d not in done]
     if days:
-        # Parse and coerce the remaining days once, partitioned by day folder, so each
-        # day's upsert reads only its own partition.
+        # Parse, coerce and pick each day's winners once, partitioned by day folder,
+        # so each day's change set is a read of its own partition.
         staged_root = f"{table_root}/parsed/{len(done):06d}-{days[0]}"
         accepted = ingest.loadable(ingest.coerce_raw(lake.scan_lake(files))).withColumn(
             "day", parent_dir_name(F.col("path"))
         ).filter(F.col("day").isin(days))
-        accepted.write.mode("errorifexists").partitionBy("day").parquet(staged_root)
+        day_winners(accepted).write.mode("errorifexists").partitionBy("day").parquet(staged_root)
         staged = spark.read.parquet(staged_root)
         for day in days:
             versions.write_version(day_changes(staged, day), changes_root, day)
