@@ -1,7 +1,7 @@
 """Where jobs keep the tables they write.
 
-Jobs write their outputs under the shared folder the cluster names in
-``spark.checkpoint.dir`` (the same folder ``DataFrame.checkpoint`` uses), so that
+Jobs write their outputs, and the intermediate tables that cut long lineages,
+under the shared folder the cluster names in ``spark.checkpoint.dir``, so that
 every executor can read them back and a lost executor never loses a finished
 table. Only a local session without that setting gets a private folder of its own.
 """
@@ -29,18 +29,19 @@ def storage_root(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, pointing it at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(storage_root(spark))
-
-
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
     return f"{storage_root(spark)}/chanlake/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once and cut its lineage, as a Parquet table in a fresh shared folder.
+
+    Later reads see fixed data (a lost executor does not make Spark recompute it,
+    possibly differently), and, unlike a row checkpoint, read only the columns
+    they use.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
