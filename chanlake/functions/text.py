@@ -32,18 +32,22 @@ def contains_ascii_ci(col: Column, term: str) -> Column:
     return F.contains(fold_ascii(col), F.lit(fold_ascii_text(term)))
 
 
-def like_contains_pattern(query: str) -> str:
+def like_contains_pattern(query: str, literal: bool = False) -> str:
     """LIKE pattern matching ``query`` anywhere, with ``%`` and ``_`` as wildcards.
 
     Backslash is LIKE's escape character in Spark, so a backslash in the query is
-    doubled to stay literal.
+    doubled to stay literal. With ``literal=True``, ``%`` and ``_`` are escaped too
+    and match only themselves.
     """
-    return "%" + fold_ascii_text(query).replace("\\", "\\\\") + "%"
+    text = fold_ascii_text(query).replace("\\", "\\\\")
+    if literal:
+        text = text.replace("%", "\\%").replace("_", "\\_")
+    return "%" + text + "%"
 
 
-def matches_search(col: Column, query: str) -> Column:
+def matches_search(col: Column, query: str, literal: bool = False) -> Column:
     """User search: ``col LIKE '%query%'`` with ASCII case folding and literal backslashes."""
-    return fold_ascii(col).like(like_contains_pattern(query))
+    return fold_ascii(col).like(like_contains_pattern(query, literal))
 
 
 def strip_one_at(col: Column) -> Column:

@@ -65,11 +65,11 @@ def trailing_days(raw: DataFrame, days: int = DEFAULT_DAYS, as_of: dt.datetime =
     )
 
 
-def keyword_filter(raw: DataFrame, q: str, channel: str | None = None) -> DataFrame:
-    """Messages whose text matches the search ``q`` (``%`` and ``_`` wildcards), optionally in one channel."""
+def keyword_filter(raw: DataFrame, q: str, channel: str | None = None, literal: bool = False) -> DataFrame:
+    """Messages whose text matches the search ``q`` (``%`` and ``_`` wildcards unless ``literal``), optionally in one channel."""
     if not q:
         raise ValueError("q must be non-empty")
-    cond = matches_search(F.col("message_text"), q)
+    cond = matches_search(F.col("message_text"), q, literal)
     if channel:
         cond = (F.col("channel_name") == F.lit(channel)) & cond
     return raw.filter(cond).select("message_id", "channel_name")
@@ -360,12 +360,14 @@ def _top_by_views(rows: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def search_messages(raw: DataFrame, query: str, channel: str | None = None, limit: int = 20) -> DataFrame:
+def search_messages(
+    raw: DataFrame, query: str, channel: str | None = None, limit: int = 20, literal: bool = False
+) -> DataFrame:
     """The most viewed messages matching ``query``, optionally in one channel."""
     if not query:
         raise ValueError("query must be non-empty")
     _check_range("limit", limit, 1, 100)
-    cond = matches_search(F.col("message_text"), query)
+    cond = matches_search(F.col("message_text"), query, literal)
     if channel:
         cond = (F.col("channel_name") == F.lit(channel)) & cond
     ranked = _top_by_views(

@@ -145,3 +145,16 @@ def test_detection_functions(spark):
     # NULL class kept in the total, ignored in counts; 0.25 and NULL confidence dropped.
     assert by_image[4][2:5] == ({}, 1, [])
     assert by_image[5][5] == [0, 1, 2, 3, 4]
+
+
+def test_literal_search(spark):
+    # Texts made up for the test.
+    df = spark.createDataFrame([("50% off",), ("500 off",), ("a_b",), ("axb",)], "t string")
+
+    def hits(q, literal):
+        return sorted(r[0] for r in df.filter(matches_search(F.col("t"), q, literal)).collect())
+
+    assert hits("50%", False) == ["50% off", "500 off"]
+    assert hits("50%", True) == ["50% off"]
+    assert hits("a_b", False) == ["a_b", "axb"]
+    assert hits("a_b", True) == ["a_b"]
