@@ -218,6 +218,43 @@ def product_prices_by_channel(raw: DataFrame, terms: Sequence[str] = PRODUCT_TER
     )
 
 
+def price_changes_by_product(raw: DataFrame, terms: Sequence[str] = PRODUCT_TERMS) -> DataFrame:
+    """Per product term and channel name: first and latest advertised price and the change in percent.
+
+    Over dated posts naming the term with a price (as in the price report). First
+    and latest are by post date, ties by message id; ``change_pct`` is
+    ``100 * (latest - first) / first`` rounded half-up to 2 places, NULL when the
+    first price is 0. One aggregation, partial per task.
+    """
+    priced = raw.filter(F.col("message_date").isNotNull()).select(
+        "channel_name", "message_text", "message_date", "message_id", first_price(F.col("message_text")).alias("price")
+    ).filter(F.col("price").isNotNull())
+    order = F.struct(F.col("message_date"), F.col("message_id"))
+    per_term = (
+        term_mentions(priced, terms, ["channel_name", "message_date", "message_id", "price"])
+        .groupBy("position", "product", "channel_name")
+        .agg(
+            F.count(F.lit(1)).alias("priced_posts"),
+            F.min("message_date").alias("first_date"),
+            F.max("message_date").alias("latest_date"),
+            F.min_by("price", order).alias("first_price"),
+            F.max_by("price", order).alias("latest_price"),
+        )
+    )
+    change = F.col("latest_price") - F.col("first_price")
+    return per_term.orderBy("position", "channel_name").select(
+        "product",
+        "channel_name",
+        "priced_posts",
+        "first_date",
+        "first_price",
+        "latest_date",
+        "latest_price",
+        change.alias("change"),
+        ratio_half_up(change * F.lit(100), F.col("first_price")).alias("change_pct"),
+    )
+
+
 def _messages_on(raw: DataFrame, days: int, as_of: dt.datetime) -> DataFrame:
     _check_range("days", days, 1, 30)
     return raw.filter(F.col("message_date") >= ntz_literal(_window_start(as_of, days)))

@@ -594,3 +594,8 @@ def image_types_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_trends_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and mean views per channel name and ISO week."""
     return reports.weekly_trends_by_channel(_raw(spark, tables_dir))
+
+
+def price_changes_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest advertised price per product term and channel, with the change in percent."""
+    return reports.price_changes_by_product(_raw(spark, tables_dir))
