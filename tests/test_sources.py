@@ -59,3 +59,25 @@ def test_versions_switch_only_when_finished(spark, scratch):
     second = versions.write_version(spark.createDataFrame([(2,)], "x int"), root)
     assert second.endswith("v=000006")
     assert [r.x for r in versions.read_latest(spark, root, empty).collect()] == [2]
+
+
+def _stub_detector():
+    # A made-up detector for the test: bytes starting with b"bad" make it fail.
+    def detect(content):
+        if content.startswith(b"bad"):
+            raise ValueError("cannot decode")
+        return [{"class_id": 1, "class": "bottle", "confidence": len(content) / 10.0, "bbox": [0.0, 0.0, 1.0, 1.0]}]
+
+    return detect
+
+
+def test_detect_objects_batches_and_tolerates_failures(spark):
+    files = spark.createDataFrame(
+        [("images/a/1.jpg", b"abc"), ("images/a/2.jpg", b"bad bytes"), ("images/b/3.jpg", b"abcdefg")],
+        "path string, content binary",
+    ).repartition(2)
+    rows = {r.image_path: r for r in images.detect_objects(files, _stub_detector, model_name="stub").collect()}
+    assert set(rows) == {"images/a/1.jpg", "images/a/2.jpg", "images/b/3.jpg"}
+    assert rows["images/a/2.jpg"].detections == []
+    assert [(d["class"], d["confidence"]) for d in rows["images/b/3.jpg"].detections] == [("bottle", 0.7)]
+    assert all(r.model == "stub" and r.processed_at is not None for r in rows.values())
