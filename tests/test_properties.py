@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.dates import parse_iso_utc
 from chanlake.functions.numeric import ratio_half_up
+from chanlake.operators import ingest
+from chanlake.sources.tables import CHANNEL_POSTS, RAW_MESSAGES
 
 two = st.integers(min_value=0, max_value=99).map(lambda v: f"{v:02d}")
 # ISO texts as the lake writes them: a date, optionally a time HH:MM[:SS[.ffffff]] and a zone.
@@ -53,3 +55,37 @@ def test_ratio_half_up_matches_exact_fractions(spark, pairs):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r[0] for r in df.select(ratio_half_up(F.col("n"), F.col("d"))).collect()]
     assert got == [floor(Fraction(200 * n + d, 2 * d)) / 100 for n, d in pairs]
+
+
+AS_OF = dt.datetime(2024, 6, 1)
+STORED_AT = dt.datetime(2024, 1, 1)
+post_rows = st.lists(
+    st.tuples(
+        st.integers(1, 6),  # id
+        st.one_of(st.none(), st.integers(0, 500)),  # views
+        st.one_of(st.none(), st.sampled_from(["a", "b", "c"])),  # text
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(post_rows, st.sets(st.integers(1, 6), max_size=4))
+def test_upsert_matches_brute_force_and_is_idempotent(spark, rows, stored_ids):
+    # Posts and stored rows made up for the test; fetch times are distinct and increasing.
+    posts = [
+        ("chan", pid, dt.datetime(2024, 5, 1), text, None, views, 0, None, dt.datetime(2024, 5, 2) + dt.timedelta(minutes=i))
+        for i, (pid, views, text) in enumerate(rows)
+    ]
+    stored = [(pid, "chan", None, "old", True, None, -1, 0, 0, STORED_AT, "{}") for pid in sorted(stored_ids)]
+    target = spark.createDataFrame(stored, RAW_MESSAGES)
+    batch = ingest.normalize_messages(spark.createDataFrame(posts, CHANNEL_POSTS))
+    once = ingest.upsert_messages(target, batch, AS_OF)
+    got = {r.message_id: (r.views, r.message_text, r.scraped_at) for r in once.collect()}
+    want = {pid: (-1, "old", STORED_AT) for pid in stored_ids}
+    for pid, views, text in rows:  # later fetches overwrite earlier ones
+        want[pid] = (views or 0, text or "", STORED_AT if pid in stored_ids else AS_OF)
+    assert got == want
+    twice = ingest.upsert_messages(once, batch, AS_OF)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
