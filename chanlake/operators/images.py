@@ -207,15 +207,13 @@ def sequential_ids(df: DataFrame, order: list[str], start_after, id_col: str) ->
     ).drop("_part", "_mono", "_offset")
 
 
-def append_detections(enriched: DataFrame, table: DataFrame | None = None) -> DataFrame:
-    """The detection table after appending ``enriched`` with sequential ids after the current maximum."""
-    spark = enriched.sparkSession
-    if table is None:
-        table = spark.createDataFrame([], DETECTION_TABLE)
-        current_max = 0
-    else:
-        current_max = table.agg(F.coalesce(F.max("detection_id"), F.lit(0)).alias("m")).first()["m"]
-    rows = enriched.select(
+def detection_rows(enriched: DataFrame) -> DataFrame:
+    """Enriched results in the detection table's layout, before ids are assigned.
+
+    Aggregates over the detection table (images per category, engagement by image
+    type) can use these rows directly and skip the ordering that ids need.
+    """
+    return enriched.select(
         "message_id",
         F.col("channel").alias("channel_name"),
         "image_path",
@@ -226,7 +224,17 @@ def append_detections(enriched: DataFrame, table: DataFrame | None = None) -> Da
         "top_objects",
         "processed_at",
     )
-    numbered = sequential_ids(rows, ["processed_at", "image_path"], current_max, "detection_id")
+
+
+def append_detections(enriched: DataFrame, table: DataFrame | None = None) -> DataFrame:
+    """The detection table after appending ``enriched`` with sequential ids after the current maximum."""
+    spark = enriched.sparkSession
+    if table is None:
+        table = spark.createDataFrame([], DETECTION_TABLE)
+        current_max = 0
+    else:
+        current_max = table.agg(F.coalesce(F.max("detection_id"), F.lit(0)).alias("m")).first()["m"]
+    numbered = sequential_ids(detection_rows(enriched), ["processed_at", "image_path"], current_max, "detection_id")
     return table.select(*DETECTION_TABLE_COLUMNS).unionByName(numbered.select(*DETECTION_TABLE_COLUMNS))
 
 

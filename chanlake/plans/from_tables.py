@@ -341,12 +341,16 @@ def append_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images and medical images per category of the detection table."""
-    return reports.image_analysis(_detection_table(spark, tables_dir))
+    return reports.image_analysis(images.detection_rows(_enriched(spark, tables_dir)))
 
 
-def _image_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _image_facts(spark: SparkSession, tables_dir: str, with_ids: bool = True) -> DataFrame:
     facts = marts.fct_messages(_staged(spark, tables_dir), D.DEFAULT_AS_OF)
-    return marts.fct_image_detections(_detection_table(spark, tables_dir), facts)
+    if with_ids:
+        table = _detection_table(spark, tables_dir)
+    else:
+        table = images.detection_rows(_enriched(spark, tables_dir)).withColumn("detection_id", F.lit(None).cast("long"))
+    return marts.fct_image_detections(table, facts)
 
 
 def fct_image_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +360,7 @@ def fct_image_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def engagement_by_image_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement of posts by the category of their image."""
-    return marts.engagement_by_image_type(_image_facts(spark, tables_dir))
+    return marts.engagement_by_image_type(_image_facts(spark, tables_dir, with_ids=False))
 
 
 def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
