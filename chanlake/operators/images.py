@@ -180,8 +180,9 @@ DETECTION_TABLE_COLUMNS = [f.name for f in DETECTION_TABLE.fields]
 def sequential_ids(df: DataFrame, order: list[str], start_after, id_col: str) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` after ``start_after``, without a single-partition window.
 
-    Rows are range-partitioned and sorted on ``order`` and checkpointed, so the
-    partition layout is fixed; each partition counts its rows, a running sum over
+    Rows are range-partitioned and sorted on ``order``, and each row's partition
+    and place in it are stored with it in a materialized table, so they are fixed
+    even if tasks are recomputed; each partition counts its rows, a running sum over
     those counts (one row per partition) gives each partition's offset, and a row's
     id is offset plus its place inside the partition.
     """

@@ -45,7 +45,7 @@ def _load(
     label: str = "",
 ) -> DataFrame:
     spark = scan.sparkSession
-    # Parse and coerce once; rejects and the upsert both read the checkpointed records.
+    # Parse and coerce once; rejects and the upsert both read the materialized records.
     coerced = materialize(ingest.coerce_raw(scan))
     rejects = ingest.load_rejects(coerced)
     if strict and rejects.limit(1).count() > 0:
@@ -327,7 +327,7 @@ def run_checks(
     if models is None:
         models = {}
         for name, df in star_schema(raw, as_of).items():
-            # Parquet, not a checkpoint, so each check reads only the columns it tests.
+            # Parquet, so each check reads only the columns it tests.
             df.write.mode("errorifexists").parquet(f"{out_root}/models/{name}")
             models[name] = spark.read.schema(df.schema).parquet(f"{out_root}/models/{name}")
     _, failing = quality.check_suite(models, as_of)
