@@ -106,3 +106,19 @@ def test_stored_check_failures_match_the_suite(spark, sf001, scratch):
     assert job == {r.check_name: (r.failures, r.passed) for r in summary.collect()}
     stored = spark.read.parquet(f"{scratch}/checks/failures")
     assert stored.count() == sum(f for f, _ in job.values())
+
+
+def test_empty_inputs(spark):
+    from chanlake.operators import images
+    from chanlake.sources.results import ENRICHED_SCHEMA
+    from chanlake.sources.tables import RAW_MESSAGES
+
+    summary = images.detection_summary(spark.createDataFrame([], ENRICHED_SCHEMA)).collect()
+    assert [tuple(r) for r in summary] == [(0, {}, 0, 0, 0.0)]
+    raw = spark.createDataFrame([], RAW_MESSAGES)
+    stats = reports.message_stats(raw).first()
+    assert (stats.total_messages, stats.with_media, stats.without_media, stats.average_views) == (0, None, None, 0.0)
+    assert tuple(reports.visual_overall(raw).first()) == (0, 0, 0.0, 0.0, 0.0)
+    assert reports.top_products(raw).count() == 0
+    assert reports.channel_activity_summary(raw, "x").count() == 0
+    assert reports.image_analysis(images.detection_rows(spark.createDataFrame([], ENRICHED_SCHEMA))).count() == 0
