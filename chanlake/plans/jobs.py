@@ -140,8 +140,9 @@ def backfill_by_day(
         ).filter(F.col("day").isin(days))
         day_winners(accepted).write.mode("errorifexists").partitionBy("day").parquet(staged_root)
         staged = spark.read.parquet(staged_root)
-        for day in days:
-            versions.write_version(day_changes(staged, day), changes_root, day)
+        number = versions.next_version_number(spark, changes_root)
+        for offset, day in enumerate(days):
+            versions.write_version(day_changes(staged, day), changes_root, day, number=number + offset)
     return table_after_days(spark, initial, table_root, as_of)
 
 

@@ -23,17 +23,22 @@ def _fs(spark: SparkSession, root: str):
 
 
 def list_versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    """``(number, label, finished)`` of every version folder under ``root``, in number order."""
+    """``(number, label, finished)`` of every version folder under ``root``, in number order.
+
+    Two listings in total (the folders, and one glob for their ``_SUCCESS``
+    markers), however many versions there are.
+    """
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/v=*/_SUCCESS")) or []
+    finished = {m.getPath().getParent().getName() for m in markers}
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         m = _VERSION.match(name)
-        if status.isDirectory() and m:
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(m.group(1)), m.group(2) or "", bool(done)))
+        if m and status.isDirectory():
+            found.append((int(m.group(1)), m.group(2) or "", name in finished))
     return sorted(found)
 
 
@@ -47,10 +52,20 @@ def version_path(root: str, number: int, label: str = "") -> str:
     return f"{root}/v={number:06d}" + (f"-{label}" if label else "")
 
 
-def write_version(df: DataFrame, root: str, label: str = "") -> str:
-    """Write ``df`` as a new version of the table at ``root``; returns its folder."""
-    existing = list_versions(df.sparkSession, root)
-    number = (existing[-1][0] + 1) if existing else 1
+def next_version_number(spark: SparkSession, root: str) -> int:
+    """The number a new version of the table at ``root`` takes."""
+    existing = list_versions(spark, root)
+    return (existing[-1][0] + 1) if existing else 1
+
+
+def write_version(df: DataFrame, root: str, label: str = "", number: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``; returns its folder.
+
+    ``number`` lets a caller that writes many versions in a row count them itself
+    instead of listing the folder before each write.
+    """
+    if number is None:
+        number = next_version_number(df.sparkSession, root)
     target = version_path(root, number, label)
     df.write.mode("errorifexists").parquet(target)
     return target
