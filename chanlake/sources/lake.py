@@ -165,11 +165,7 @@ def write_lake(records: DataFrame, root: str) -> None:
     writes nothing.
     """
     (
-        records.select(*LAKE_RECORD_FIELDS, "day", "channel_name")
-        # Rebalance lets adaptive execution split a (day, channel) partition that
-        # holds a large share of the rows over several tasks instead of one.
-        .hint("rebalance", "day", "channel_name")
-        .sortWithinPartitions("day", "channel_name", "message_id")
+        clustered_for_write(records.select(*LAKE_RECORD_FIELDS, "day", "channel_name"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "channel_name")
@@ -177,6 +173,19 @@ def write_lake(records: DataFrame, root: str) -> None:
     )
 
 
+def clustered_for_write(records: DataFrame) -> DataFrame:
+    """Lake records range-partitioned on (day, channel, message id) and sorted, ready for a partitioned write.
+
+    Each task holds a contiguous key range, so a (day, channel) folder gets one
+    file unless it straddles two ranges, and a folder holding a large share of the
+    rows is split by message id over several tasks instead of landing in one.
+    """
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartitionByRange(parts, "day", "channel_name", "message_id").sortWithinPartitions(
+        "day", "channel_name", "message_id"
+    )
+
+
 def read_written_lake(spark: SparkSession, root: str) -> DataFrame:
     """Read the lake written by :func:`write_lake`; a missing lake gives no rows."""
     try:
