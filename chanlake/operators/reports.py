@@ -389,6 +389,54 @@ def weekly_trends_by_channel(raw: DataFrame) -> DataFrame:
     )
 
 
+def channel_reach(raw: DataFrame) -> DataFrame:
+    """Per channel name: dated posts, mean engagement per post, and view growth in its latest active week.
+
+    Engagement is views plus forwards plus replies (NULL as 0). The latest week is
+    the channel's last ISO week with posts; growth compares its views (NULL as 0)
+    with the calendar week just before it, ``NULL`` when that week had no posts or
+    no views. Weekly totals are joined to themselves shifted by seven days, so no
+    window spans a channel's history. Ordered by mean engagement, highest first.
+    """
+    dated = raw.filter(F.col("message_date").isNotNull())
+    engagement = (
+        F.coalesce(F.col("views"), F.lit(0)).cast("long")
+        + F.coalesce(F.col("forwards"), F.lit(0)).cast("long")
+        + F.coalesce(F.col("replies"), F.lit(0)).cast("long")
+    )
+    per_channel = dated.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg(engagement).alias("avg_engagement")
+    )
+    weekly = dated.groupBy("channel_name", F.trunc(F.to_date("message_date"), "week").alias("week_start")).agg(
+        F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("week_views")
+    )
+    latest = weekly.groupBy("channel_name").agg(
+        F.max_by(F.struct("week_start", "week_views"), F.col("week_start")).alias("_l")
+    ).select("channel_name", F.col("_l.week_start").alias("latest_week_start"), F.col("_l.week_views").alias("latest_week_views"))
+    previous = weekly.select(
+        "channel_name",
+        F.date_add("week_start", 7).alias("latest_week_start"),
+        F.col("week_views").alias("previous_week_views"),
+    )
+    growth = ratio_half_up(
+        (F.col("latest_week_views") - F.col("previous_week_views")) * F.lit(100), F.col("previous_week_views")
+    )
+    return (
+        per_channel.join(latest, on="channel_name")
+        .join(previous, on=["channel_name", "latest_week_start"], how="left")
+        .select(
+            "channel_name",
+            "posts",
+            "avg_engagement",
+            "latest_week_start",
+            "latest_week_views",
+            "previous_week_views",
+            growth.alias("views_growth_pct"),
+        )
+        .orderBy(F.desc("avg_engagement"), "channel_name")
+    )
+
+
 def _top_by_views(rows: DataFrame, k: int) -> DataFrame:
     """The ``k`` most viewed rows, NULL views last, ties by message id; ranked 1..k."""
     order = [F.desc_nulls_last("views"), F.asc("message_id")]

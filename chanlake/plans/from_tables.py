@@ -603,3 +603,8 @@ def weekly_trends_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_changes_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and latest advertised price per product term and channel, with the change in percent."""
     return reports.price_changes_by_product(_raw(spark, tables_dir))
+
+
+def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: posts, mean engagement per post and view growth in its latest active week."""
+    return reports.channel_reach(_raw(spark, tables_dir))

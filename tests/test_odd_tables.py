@@ -19,7 +19,7 @@ QUERIES = [
     "image_analysis", "fct_image_detections", "engagement_by_image_type", "image_scan", "pending_detection_images",
     "normalize_channels", "normalize_messages", "latest_per_channel", "media_manifest", "attach_media",
     "lake_merge_first_wins", "coerce_raw", "load_rejects", "upsert_messages", "replace_messages", "lake_scan",
-    "lake_scan_corrupt", "lake_file_count", "collect_to_lake", "load_lake_to_store", "image_types_by_channel", "weekly_trends_by_channel", "price_changes_by_product",
+    "lake_scan_corrupt", "lake_file_count", "collect_to_lake", "load_lake_to_store", "image_types_by_channel", "weekly_trends_by_channel", "price_changes_by_product", "channel_reach",
 ]
 KEYS = {
     "channel_counts": ["channel_name"],
