@@ -146,8 +146,42 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: i
     return full.select("a", "b", "left", "right").mapInArrow(_similar_sets(percent), "a long, b long")
 
 
-def _between_components(threshold: float):
-    """Pairs of one block that lie in different components and have similar signatures."""
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What sets a shingle set apart from that of its bucket's main component."""
+    for batch in batches:
+        changed, lacking, size = [], [], []
+        for own, main in zip(batch.column(2), batch.column(3), strict=True):
+            a, b = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(main.as_py(), np.uint64)
+            differing = np.setxor1d(a, b, assume_unique=True)
+            changed.append(differing.tobytes())
+            lacking.append((len(differing) + len(b) - len(a)) // 2)
+            size.append(len(b))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(changed, pa.binary()), pa.array(lacking, pa.int64()), pa.array(size, pa.int64())],
+            names=["id", "main", "changed", "lacking", "main_size"],
+        )
+
+
+def _linked(x: int, others: np.ndarray, changes: list[np.ndarray], lacking: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Which of the others are similar enough to ``x``, from what sets each apart from one common set."""
+    if not len(others):
+        return others
+    lengths = np.array([len(changes[y]) for y in others])
+    alike = np.isin(np.concatenate([changes[y] for y in others]), changes[x])
+    both = np.bincount(np.repeat(np.arange(len(others)), lengths), alike, len(others)).astype(int)
+    common = size - lacking[x] - lacking[others] + both
+    total = 2 * size + len(changes[x]) - 2 * lacking[x] + lengths - 2 * lacking[others]
+    return others[100 * common >= percent * (total - common)]
+
+
+def _between_components(percent: int):
+    """Pairs of one block that lie in different components and may be similar enough.
+
+    Members of large buckets are mostly near copies of one text. They come with their
+    changes from it, which are few and give exact similarities here; one link to each
+    other component is then enough. Elsewhere signatures choose the pairs to confirm.
+    """
+    threshold = percent / 100
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["bucket", "i", "j"], kind="stable")
@@ -156,6 +190,8 @@ def _between_components(threshold: float):
         ids, component = frame["id"].to_numpy(), frame["component"].to_numpy()
         asks, answers = frame["asks"].to_numpy(), frame["answers"].to_numpy()
         main, band = frame["main"].to_numpy(), frame["band"].to_numpy()
+        exact, lacking, main_size = frame["changed"].notna().to_numpy(), frame["lacking"].to_numpy(), frame["main_size"].to_numpy()
+        changes = [np.frombuffer(c, np.uint64) if c is not None else None for c in frame["changed"]]
         keys = frame[["bucket", "i", "j"]].to_numpy()
         starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
         found = []
@@ -167,6 +203,9 @@ def _between_components(threshold: float):
                 y = y[(signature[y] == signature[x]).mean(axis=1) >= threshold - MARGIN]
                 # members that share several buckets are reported in the first of them
                 y = y[(bands[y] == bands[x]).argmax(axis=1) == band[x]]
+                if exact[x]:
+                    y = _linked(x, y, changes, lacking.astype(int), int(main_size[x]), percent)
+                    y = y[np.unique(component[y], return_index=True)[1]]
                 found.append(np.stack([np.full(len(y), ids[x]), ids[y]], axis=1))
         pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -174,7 +213,9 @@ def _between_components(threshold: float):
     return run
 
 
-def _remaining_pairs(members: DataFrame, classes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+def _remaining_pairs(
+    members: DataFrame, classes: DataFrame, sets: DataFrame, components: DataFrame, percent: int
+) -> DataFrame:
     """Likely pairs of bucket members that are still in different components."""
     placed = members.join(components.toDF("id", "found"), "id", "left").select(
         "bucket", "band", "id", F.coalesce("found", "id").alias("component")
@@ -206,11 +247,20 @@ def _remaining_pairs(members: DataFrame, classes: DataFrame, components: DataFra
     cells = dealt.count() // BLOCK + 1
     # small buckets share a cell; each block of a large one has its own
     cell = F.when(F.col("size") <= BLOCK // 8, F.pmod(F.xxhash64("bucket"), F.lit(cells))).otherwise(F.xxhash64("bucket", "i", "j"))
+    large = dealt.where(F.col("size") > BLOCK).select("id", "main").distinct()
+    compared = large.join(sets.toDF("id", "own"), "id").join(sets.toDF("main", "other"), "main")
+    changes = compared.select("id", "main", "own", "other").mapInArrow(
+        _changes, "id long, main long, changed binary, lacking long, main_size long"
+    )
+    # small buckets are told apart by a NULL key
+    near = dealt.withColumn("main_of", F.when(F.col("size") > BLOCK, F.col("main")))
     return (
-        dealt.join(classes.select("id", "signature", "bands"), "id")
+        near.join(changes.withColumnRenamed("main", "main_of"), ["id", "main_of"], "left")
+        .fillna(0, ["lacking", "main_size"])
+        .join(classes.select("id", "signature", "bands"), "id")
         .withColumn("cell", cell)
         .groupBy("cell")
-        .applyInPandas(_between_components(threshold), "a long, b long")
+        .applyInPandas(_between_components(percent), "a long, b long")
     )
 
 
@@ -254,7 +304,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     near = members.where("id != centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
     first = connected_components(_confirmed(near.distinct(), classes, sets, percent))
-    rest = _confirmed(_remaining_pairs(members, classes, first, percent / 100), classes, sets, percent)
+    rest = _confirmed(_remaining_pairs(members, classes, sets, first, percent), classes, sets, percent)
     of = first.toDF("node", "root")
     between = (
         rest.join(of.toDF("a", "left"), "a", "left")
