@@ -60,20 +60,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         F.col("verdict").alias("rule_verdict"),
         _digest(F.col("host"), F.col("path")).alias("digest"),
     )
-    # one row: as many numbers as rule paths have different lengths
-    lengths = F.broadcast(listed.agg(F.collect_set("path_length").alias("lengths")))
+    # a few numbers, none above the longest rule
+    lengths = sorted(row.path_length for row in listed.select("path_length").distinct().collect())
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels)))
     )
-    cut = F.filter("lengths", lambda n: n <= F.length("path"))
+    every = F.array(*map(F.lit, lengths)).cast("array<int>")
+    cut = F.filter(every, lambda n: n <= F.length("path"))
     prefixes = F.transform(cut, lambda n: F.substring(F.col("path"), F.lit(1), n))
     expressions = (
         judged.where("host != ''")
         .select("host", "path")
         .distinct()
-        .join(lengths)
         .select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
         .select("host", "path", F.explode("prefixes").alias("prefix"), "suffix")
         .select("host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("full"))
