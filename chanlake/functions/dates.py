@@ -42,28 +42,21 @@ def iso_date_prefix(text: Column) -> Column:
     return F.when(prefix.try_cast("date").isNotNull(), prefix)
 
 
-def _fraction(ts: Column) -> Column:
-    return F.date_format(ts, "SSSSSS")
-
-
 def iso_utc_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00`` for a UTC ``timestamp_ntz``; micros only when non-zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = _fraction(ts)
-    body = F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
-    return F.when(ts.isNotNull(), F.concat(body, F.lit("+00:00")))
+    text = F.translate(sql_timestamp_text(ts), " ", "T")
+    padded = F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
+    return F.concat(padded, F.lit("+00:00"))
 
 
 def sql_timestamp_text(ts: Column) -> Column:
     """Timestamp as SQL text: ``yyyy-MM-dd HH:mm:ss`` plus the fraction without trailing zeros."""
-    base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    frac = F.regexp_replace(_fraction(ts), "0+$", "")
-    return F.when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))
+    return ts.cast("timestamp_ntz").cast("string")
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (23:00 to 01:00 next day is 0)."""
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end - start).cast("long")
 
 
 def as_timestamp(value: dt.datetime | str | None) -> dt.datetime:

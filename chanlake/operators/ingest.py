@@ -209,23 +209,20 @@ def merge_into_lake(existing_records: DataFrame, new_records: DataFrame) -> Data
     return first_wins(existing.unionByName(new_records.select(*existing.columns)), ["day", "channel_name", "message_id"])
 
 
-def _variant_field(v: Column, key: str) -> Column:
-    return F.variant_get(v, f"$.{key}", "variant")
-
-
 def coerce_raw(scan: DataFrame) -> DataFrame:
     """Typed raw-table rows from lake records, keeping ``path``, ``pos`` and the record as ``raw_data``.
 
     A missing key takes its default (``''``, false or 0); an explicit null stays
     NULL; a value of the wrong kind becomes NULL.
     """
-    v = F.parse_json("record")
-
-    def present(key):
-        return _variant_field(F.col("_v"), key).isNotNull()
+    # of a repeated key the last value counts
+    v = F.from_json("record", ", ".join(f"{name} variant" for name in MESSAGE_FIELDS))
 
     def field(key):
-        return _variant_field(F.col("_v"), key)
+        return F.col("_v")[key]
+
+    def present(key):
+        return field(key).isNotNull()
 
     def kind(key):
         return F.schema_of_variant(field(key))

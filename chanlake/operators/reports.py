@@ -79,7 +79,7 @@ def message_stats(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
     """Totals with and without media, mean views (half-up, 2 places) and the report time."""
     agg = raw.agg(
         F.count(F.lit(1)).alias("total_messages"),
-        F.sum(F.col("has_media").cast("int")).cast("long").alias("with_media"),
+        F.sum(F.coalesce(F.col("has_media"), F.lit(False)).cast("int")).cast("long").alias("with_media"),
         F.sum("views").alias("views_sum"),
         F.count("views").alias("views_n"),
     )

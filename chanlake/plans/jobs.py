@@ -8,6 +8,8 @@ data read back, so a finished stage never depends on recomputing its inputs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,13 @@ from chanlake.sources.storage import materialize
 from chanlake.sources.tables import MESSAGE_FIELDS, RAW_MESSAGES
 
 
+log = logging.getLogger(__name__)
+
+
+class FailedChecks(RuntimeError):
+    """Raised by a strict check run when any check has failing rows, after these were stored."""
+
+
 class RejectedRecords(RuntimeError):
     """Raised by a strict load when any record would be rejected; nothing has been written."""
 
@@ -89,13 +98,20 @@ def incremental_day_load(
     return _load(lake.scan_lake_day(files, day), target, table_root, as_of, rejects_root, False, label=day)
 
 
-def lake_days(files: DataFrame) -> list[str]:
-    """Day folders present in the lake, in load order (dates ascending, ``unknown`` last).
+def lake_days(files: DataFrame) -> dict[str, str]:
+    """Day folders present in the lake, in load order (dates ascending, ``unknown`` last), with a digest of their files.
 
     One value per calendar day, so collecting them is bounded.
     """
-    days = [r[0] for r in files.select(parent_dir_name(F.col("path")).alias("d")).distinct().collect() if r[0]]
-    return sorted(days)
+    digest = F.sum(F.xxhash64("path", "body").cast("decimal(38,0)")).cast("string")
+    days = files.groupBy(parent_dir_name(F.col("path")).alias("day")).agg(digest.alias("digest")).collect()
+    return {row.day: row.digest for row in sorted(days) if row.day}
+
+
+def _day_versions(spark: SparkSession, changes_root: str) -> dict[str, tuple[int, str]]:
+    """Number and label of each day's newest finished change set; labels are ``<day>~<digest of its files>``."""
+    finished = [(n, label) for n, label, done in versions.list_versions(spark, changes_root) if done]
+    return {label.partition("~")[0]: (n, label) for n, label in sorted(finished)}
 
 
 def day_winners(accepted: DataFrame) -> DataFrame:
@@ -123,26 +139,27 @@ def backfill_by_day(
     The table is kept log-structured: each day's upsert is written as that day's
     change set (one version per day, labelled with the day), and the table after
     day ``k`` is the initial table with the change sets up to ``k`` applied in day
-    order. Writing a day costs that day's data instead of a full table copy, a
-    stopped backfill resumes at the first day without a finished change set, and
-    the final table is written once as ``<table_root>/table``.
+    order. Writing a day costs that day's data instead of a full table copy. A later
+    run, also after a stop, does the days that have no finished change set of the files
+    they now hold. The final table is written once as ``<table_root>/table``.
     """
     spark = files.sparkSession
     changes_root = f"{table_root}/days"
-    done = {label for _, label, finished in versions.list_versions(spark, changes_root) if finished}
-    days = [d for d in lake_days(files) if d not in done]
+    done = {label for _, label in _day_versions(spark, changes_root).values()}
+    days = {day: digest for day, digest in lake_days(files).items() if f"{day}~{digest}" not in done}
     if days:
         # Parse, coerce and pick each day's winners once, partitioned by day folder,
         # so each day's change set is a read of its own partition.
-        staged_root = f"{table_root}/parsed/{len(done):06d}-{days[0]}"
+        staged_root = f"{table_root}/parsed/{uuid.uuid4().hex}"
         accepted = ingest.loadable(ingest.coerce_raw(lake.scan_lake(files))).withColumn(
             "day", parent_dir_name(F.col("path"))
-        ).filter(F.col("day").isin(days))
-        day_winners(accepted).write.mode("errorifexists").partitionBy("day").parquet(staged_root)
-        staged = spark.read.parquet(staged_root)
+        ).filter(F.col("day").isin(list(days)))
+        winners = day_winners(accepted)
+        winners.write.mode("errorifexists").partitionBy("day").parquet(staged_root)
+        staged = spark.read.schema(winners.schema).parquet(staged_root)
         number = versions.next_version_number(spark, changes_root)
-        for offset, day in enumerate(days):
-            versions.write_version(day_changes(staged, day), changes_root, day, number=number + offset)
+        for offset, (day, digest) in enumerate(days.items()):
+            versions.write_version(day_changes(staged, day), changes_root, f"{day}~{digest}", number=number + offset)
     return table_after_days(spark, initial, table_root, as_of)
 
 
@@ -153,8 +170,8 @@ def table_after_days(
     changes_root = f"{table_root}/days"
     paths = [
         versions.version_path(changes_root, n, label)
-        for n, label, finished in versions.list_versions(spark, changes_root)
-        if finished and (through is None or label <= through)
+        for day, (n, label) in _day_versions(spark, changes_root).items()
+        if through is None or day <= through
     ]
     if not paths:
         return initial
@@ -282,18 +299,20 @@ def enrich_images_job(
 ) -> DataFrame:
     """Detector output to the detection table, result files, run summary and image fact.
 
-    Results are written once as JSON and every other output is derived from that
-    copy. ``mode='append'`` adds rows on every run; ``'replace'`` keeps the latest
+    Results are written once as a table, and every other output of the run is derived from
+    it, under the same version name. ``mode='append'`` adds rows on every run; ``'replace'`` keeps the latest
     ``processed_at`` per image path. Returns the detection table as written.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
     spark = detections.sparkSession
-    results.write_results_json(images.enrich_images(detections, threshold), f"{out_root}/results_json")
-    enriched = results.read_results_json(spark, f"{out_root}/results_json")
+    written = versions.write_version(images.enrich_images(detections, threshold), f"{out_root}/results")
+    enriched = spark.read.schema(results.ENRICHED_SCHEMA).parquet(written)
+    run = written.rpartition("/")[2]
+    results.write_results_json(enriched, f"{out_root}/results_json/{run}")
     versions.write_version(images.enrichment_rejects(detections), f"{out_root}/rejects")
-    results.write_results_csv(enriched, f"{out_root}/results_csv")
-    results.write_summary_json(images.detection_summary(enriched), f"{out_root}/summary_json")
+    results.write_results_csv(enriched, f"{out_root}/results_csv/{run}")
+    results.write_summary_json(images.detection_summary(enriched), f"{out_root}/summary_json/{run}")
 
     table_root = f"{out_root}/detection_table"
     current = versions.read_latest(spark, table_root, spark.createDataFrame([], images.DETECTION_TABLE))
@@ -316,9 +335,13 @@ def run_checks(
     out_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
     models: dict[str, DataFrame] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the check suite on the star schema of ``raw``, storing every check's failing rows.
 
+    Each run adds a version of the failures and of the summary. With ``strict``, failing
+    rows raise :class:`FailedChecks` once they are stored.
+
     The four models are computed once (written as Parquet under ``out_root``, or
     taken from ``models`` when the marts were just written) and every check reads
     only the columns it tests, instead of each of the thirty checks recomputing
@@ -329,8 +352,8 @@ def run_checks(
         models = {}
         for name, df in star_schema(raw, as_of).items():
             # Parquet, so each check reads only the columns it tests.
-            df.write.mode("errorifexists").parquet(f"{out_root}/models/{name}")
-            models[name] = spark.read.schema(df.schema).parquet(f"{out_root}/models/{name}")
+            written = versions.write_version(df, f"{out_root}/models/{name}")
+            models[name] = spark.read.schema(df.schema).parquet(written)
     _, failing = quality.check_suite(models, as_of)
     # All failing rows in one job, as one table partitioned by check; each row is
     # kept whole as JSON, since the checks have different columns.
@@ -338,7 +361,8 @@ def run_checks(
     for name, rows in failing.items():
         part = rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"), F.lit(name).alias("check_name"))
         stored_rows = part if stored_rows is None else stored_rows.unionByName(part)
-    failures_path = f"{out_root}/failures"
+    failures_root = f"{out_root}/failures"
+    failures_path = versions.version_path(failures_root, versions.next_version_number(spark, failures_root))
     stored_rows.write.mode("errorifexists").partitionBy("check_name").parquet(failures_path)
     stored = spark.read.schema("row string, check_name string").parquet(failures_path)
     counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
@@ -349,8 +373,10 @@ def run_checks(
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"),
         (F.coalesce(F.col("n"), F.lit(0)) == 0).alias("passed"),
     )
-    written = versions.write_version(summary, f"{out_root}/summary")
-    return spark.read.parquet(written)
+    summary = spark.read.parquet(versions.write_version(summary, f"{out_root}/summary"))
+    if strict and not summary.where("not passed").isEmpty():
+        raise FailedChecks(f"checks have failing rows; see {failures_path}")
+    return summary
 
 
 def full_refresh_run(
@@ -371,6 +397,7 @@ def full_refresh_run(
         table = load_lake_to_store(files, raw, f"{out_root}/raw_messages", as_of, f"{out_root}/load_rejects")
         stages.append(("load", "ok", table.count()))
     except Exception:
+        log.exception("the load stage failed")
         stages.append(("load", "failed", 0))
         return spark.createDataFrame(stages, "stage string, status string, row_count bigint")
     try:
@@ -378,25 +405,28 @@ def full_refresh_run(
         fct_rows = built.filter(F.col("model") == "fct_messages").first()["row_count"]
         stages.append(("transform", "ok", fct_rows))
     except Exception:
+        log.exception("the transform stage failed")
         stages.append(("transform", "failed", 0))
     try:
         det_table = enrich_images_job(detections, table, f"{out_root}/images", as_of=as_of)
         stages.append(("enrich", "ok", det_table.count()))
     except Exception:
+        log.exception("the enrich stage failed")
         stages.append(("enrich", "failed", 0))
     try:
         marts_root = f"{out_root}/marts"
         models = {name: read_mart(spark, marts_root, name) for name in MART_NAMES}
-        staged_path = f"{out_root}/checks/models/stg_messages"
-        staging.staged_messages(table).write.mode("errorifexists").parquet(staged_path)
-        models["stg_messages"] = spark.read.parquet(staged_path)
+        staged = versions.write_version(staging.staged_messages(table), f"{out_root}/checks/models/stg_messages")
+        models["stg_messages"] = spark.read.parquet(staged)
     except Exception:
+        log.exception("the written marts cannot be read; the checks build their own")
         models = None
     try:
         summary = run_checks(table, f"{out_root}/checks", as_of, models)
         failures = summary.agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0]
         stages.append(("test", "ok" if failures == 0 else "failed", failures))
     except Exception:
+        log.exception("the test stage failed")
         stages.append(("test", "failed", 0))
     return spark.createDataFrame(stages, "stage string, status string, row_count bigint")
 

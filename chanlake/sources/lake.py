@@ -8,9 +8,9 @@ Two layouts are read:
 * the lake this library writes, JSON Lines partitioned by ``day=`` and
   ``channel_name=`` (:func:`write_lake`, :func:`read_written_lake`).
 
-Array files cannot be split, so a file is the unit of parallelism; bodies are
-parsed with ``try_parse_json`` into Variants, so a bad file yields no rows instead
-of failing the job, and record positions are kept for ordering.
+Array files cannot be split, so a file is the unit of parallelism. A body is cut into
+the texts of its elements, which has no size limit and keeps repeated keys; a bad file
+yields no rows instead of failing the job, and record positions are kept for ordering.
 """
 
 from __future__ import annotations
@@ -68,6 +68,13 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores)
 
 
+def array_elements(body: Column) -> Column:
+    """The elements of a JSON array as JSON texts; NULL for any body that is not exactly one array."""
+    # an only entry: text after the array would make it more than one, or no JSON
+    wrapped = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("\n}")), "map<string,array<string>>")
+    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, "r"))
+
+
 def scan_lake(files: DataFrame) -> DataFrame:
     """One row per object element of each file body that is a JSON array.
 
@@ -76,16 +83,14 @@ def scan_lake(files: DataFrame) -> DataFrame:
     element's ``message_id`` when it is a JSON integer). Files that are empty, not
     JSON or not an array, and elements that are not objects, give no rows.
     """
-    parsed = spread(files.select("path", "body")).select("path", F.try_parse_json("body").alias("_v"))
-    elements = parsed.select(
-        "path", F.posexplode(F.try_variant_get("_v", "$", "array<variant>")).alias("pos", "_e")
-    )
-    return elements.filter(F.schema_of_variant("_e").startswith("OBJECT")).select(
+    bodies = spread(files.select("path", "body"))
+    elements = bodies.select("path", F.posexplode(array_elements(F.col("body"))).alias("pos", "record"))
+    return elements.filter(F.col("record").startswith("{")).select(
         "path",
         F.col("pos").cast("int").alias("pos"),
         parent_dir_name(F.col("path")).alias("day"),
-        F.to_json("_e").alias("record"),
-        json_integer(F.variant_get("_e", "$.message_id", "variant")).alias("message_id"),
+        "record",
+        json_integer(F.from_json("record", "message_id variant")["message_id"]).alias("message_id"),
     )
 
 
@@ -101,11 +106,10 @@ def scan_lake_day(files: DataFrame, day: str) -> DataFrame:
 def corrupt_lake_files(files: DataFrame) -> DataFrame:
     """Files whose body is not a JSON array, with reason ``empty``, ``not_array`` or ``invalid_json``."""
     body = F.col("body")
-    parsed = F.try_parse_json(body)
-    reason = (
-        F.when(F.trim(F.regexp_replace(body, r"\s", "")) == "", F.lit("empty"))
-        .when(parsed.isNull(), F.lit("invalid_json"))
-        .when(~F.schema_of_variant(parsed).startswith("ARRAY"), F.lit("not_array"))
+    one_value = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), "array<string>")) == 1
+    reason = F.when(body.rlike(r"^\s*$"), F.lit("empty")).when(
+        array_elements(body).isNull(),
+        F.when(one_value & ~body.rlike(r"^\s*\["), F.lit("not_array")).otherwise(F.lit("invalid_json")),
     )
     return files.select("path", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
@@ -194,8 +198,8 @@ def read_written_lake(spark: SparkSession, root: str) -> DataFrame:
             .option("basePath", root)
             .json(root)
         )
-        df.schema  # resolve the path now
-        return df
+        # an empty partition value is stored, and read back, as NULL
+        return df.withColumn("channel_name", F.coalesce("channel_name", F.lit("")))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], WRITTEN_LAKE)

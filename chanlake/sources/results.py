@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 
 from chanlake.functions.detections import DETECTIONS_TYPE
 
+#: Times in JSON files keep their microseconds.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+#: Cells keep blanks at their ends, and quotes in them are doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_COLUMNS = [
     "message_id",
     "channel",
@@ -61,7 +65,7 @@ def results_csv_frame(enriched: DataFrame) -> DataFrame:
 
 def write_results_csv(enriched: DataFrame, path: str) -> None:
     """Write results as CSV with a header; quotes inside cells are doubled so any text round-trips."""
-    results_csv_frame(enriched).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    results_csv_frame(enriched).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -69,8 +73,7 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_OPTIONS)
         .option("multiLine", True)
         .csv(path)
     )
@@ -78,12 +81,12 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_results_json(enriched: DataFrame, path: str) -> None:
     """Write nested results as JSON Lines."""
-    enriched.select(*[f.name for f in ENRICHED_SCHEMA.fields]).write.mode("errorifexists").json(path)
+    enriched.select(*[f.name for f in ENRICHED_SCHEMA.fields]).write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
 
 
 def read_results_json(spark: SparkSession, path: str) -> DataFrame:
     """Read nested results back with their explicit schema."""
-    return spark.read.schema(ENRICHED_SCHEMA).json(path)
+    return spark.read.schema(ENRICHED_SCHEMA).options(**JSON_OPTIONS).json(path)
 
 
 def write_summary_json(summary: DataFrame, path: str) -> None:

@@ -104,7 +104,7 @@ def test_stored_check_failures_match_the_suite(spark, sf001, scratch):
     job = {r.check_name: (r.failures, r.passed) for r in jobs.run_checks(raw, f"{scratch}/checks").collect()}
     summary, _ = quality.check_suite(jobs.star_schema(raw, DEFAULT_AS_OF), DEFAULT_AS_OF)
     assert job == {r.check_name: (r.failures, r.passed) for r in summary.collect()}
-    stored = spark.read.parquet(f"{scratch}/checks/failures")
+    stored = spark.read.parquet(f"{scratch}/checks/failures/v=000001")
     assert stored.count() == sum(f for f, _ in job.values())
 
 
