@@ -44,7 +44,7 @@ def split_quotes(text: Column) -> Column:
     )
     deepest = F.array_max(F.transform(lines, lambda line: line["level"]))
     levels = F.when(deepest > 0, F.sequence(F.lit(1), deepest)).otherwise(F.array().cast("array<int>"))
-    own = F.when(deepest > 0, F.trim(_passage(lines, 0))).otherwise(text)
+    own = F.when(deepest > 0, F.regexp_replace(_passage(lines, 0), r"^\s+|\s+$", "")).otherwise(text)
     return F.struct(own.alias("own"), F.transform(levels, lambda level: _passage(lines, level)).alias("quoted"))
 
 

@@ -101,7 +101,11 @@ def nearest_by_vantage_trees(
     is indexed: a hash of its id deals it to a shard of about ``shard_rows``, and every
     query searches every shard. A query's own id is never its neighbour. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the inner product of the
-    original vectors); equal scores go to the smaller id. ``factor`` 1 gives exact results.
+    original vectors); equal scores go to the smaller id.
+
+    ``factor`` 1 gives exact results. How much a higher one misses depends on the data: 5
+    finds over nine tenths among vectors of 64 components and equal length, and far less
+    among short vectors of very different lengths. Measure it on a few queries.
 
     Zero vectors and unusable ones (NULL, empty, or with a NULL or non-finite component)
     take no part; vectors of unequal length are compared as if filled up with zeros; rows
