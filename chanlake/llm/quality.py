@@ -21,6 +21,8 @@ from chanlake.sources.storage import materialize
 SURE = 0.95
 VIEWS = ["text_view", "page"]
 LANGUAGES = ["en", "de", "fr", "es"]
+#: Steps of each fit; views that exchange labels need not settle fully.
+STEPS = 10
 #: Different word shapes that the text view counts.
 SHAPES = 300
 
@@ -103,7 +105,7 @@ def score_quality(
     rows = _with_features(sample, shapes).select("_id", "label", *VIEWS).cache()
     held = F.pmod(F.xxhash64("_id", F.lit("calibration")), F.lit(4)) == 0
     labelled, pool = rows.where("label is not null"), rows.where("label is null").drop("label")
-    models = {view: fit_logistic(labelled.where(~held), view) for view in VIEWS}
+    models = {view: fit_logistic(labelled.where(~held), view, steps=STEPS) for view in VIEWS}
     for _ in range(rounds):
         sure = {}
         for view, model in models.items():
@@ -111,7 +113,7 @@ def score_quality(
             told = model.transform(pool).where((chance >= SURE) | (chance <= 1 - SURE))
             sure[view] = told.select("_id", F.round(chance).alias("label"), *VIEWS)
         models = {
-            view: fit_logistic(labelled.where(~held).union(sure[other]), view)
+            view: fit_logistic(labelled.where(~held).union(sure[other]), view, steps=STEPS)
             for view, other in zip(VIEWS, reversed(VIEWS), strict=True)
         }
 

@@ -47,14 +47,14 @@ def counted(table: DataFrame, tokens: str, vocabulary: list[str], features: str,
 
 
 def fit_logistic(
-    rows: DataFrame, features: str, label: str = "label", weight: str | None = None, penalty: float = 1e-3
+    rows: DataFrame, features: str, label: str = "label", weight: str | None = None, steps: int = 25
 ) -> LogisticRegressionModel:
     """A logistic regression whose outputs are called ``<features>_...``, to stand beside other models."""
     model = LogisticRegression(
         featuresCol=features,
         labelCol=label,
-        regParam=penalty,
-        maxIter=25,
+        regParam=1e-3,
+        maxIter=steps,
         predictionCol=f"{features}_class",
         probabilityCol=f"{features}_chance",
         rawPredictionCol=f"{features}_raw",
