@@ -26,7 +26,9 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Distinct words that a Python worker remembers with their ids before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Texts worked on at once; split into words they need many times their own memory.
+TEXTS_AT_ONCE = 100
 
 
 @dataclass
@@ -200,7 +202,9 @@ def _added(table: DataFrame, column: str, function: Callable, new: str) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *function(batch.column(position))], names=schema.names)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*part.columns, *function(part.column(position))], names=schema.names)
 
     return kept.mapInArrow(run, schema)
 
