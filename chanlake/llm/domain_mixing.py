@@ -56,12 +56,13 @@ def _rate(steps: list[np.ndarray], least: float) -> Column:
     return rate
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, most_steps: int = 50) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, most_steps: int = 10) -> list[np.ndarray]:
     """Gradient steps after which expected domain tokens meet ``targets`` as nearly as rates allow.
 
     ``members`` has ``tokens`` and ``chances``. A document's rate follows from its chances
     and the steps alone, so that only sums by domain leave the executors: each step
-    is one aggregation over the table.
+    is one aggregation over the table. They end when a step no longer takes a tenth off the
+    error, after ten at most: each makes the next aggregation longer.
     """
     size = len(targets)
 
@@ -76,7 +77,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, most_
     while len(steps) < most_steps:
         reached = np.array(members.agg(*totals(F.col("tokens") * _rate(steps, least))).first(), float)
         error = np.abs(reached - targets).sum() / max(targets.sum(), 1)
-        if error < 1e-4 or error > last * 0.999:
+        if error < 1e-3 or error > last * 0.9:
             break
         last = error
         steps.append(inverse @ (reached - targets))
