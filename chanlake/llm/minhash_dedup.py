@@ -133,15 +133,19 @@ def _similar_sets(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose signatures and then full shingle sets are similar enough."""
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose signatures are similar enough."""
     signatures = classes.select("id", "signature")
-    likely = (
+    return (
         pairs.join(signatures.toDF("a", "left"), "a")
         .join(signatures.toDF("b", "right"), "b")
         .where(_similar_signatures(percent / 100)("left", "right"))
         .select("a", "b")
     )
+
+
+def _confirmed(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     full = likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return full.select("a", "b", "left", "right").mapInArrow(_similar_sets(percent), "a long, b long")
 
@@ -303,8 +307,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "shingles",
     )
     near = members.where("id != centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
-    first = connected_components(_confirmed(near.distinct(), classes, sets, percent))
-    rest = _confirmed(_remaining_pairs(members, classes, sets, first, percent), classes, sets, percent)
+    first = connected_components(_confirmed(_likely(near.distinct(), classes, percent), sets, percent))
+    rest = _confirmed(_remaining_pairs(members, classes, sets, first, percent), sets, percent)
     of = first.toDF("node", "root")
     between = (
         rest.join(of.toDF("a", "left"), "a", "left")
