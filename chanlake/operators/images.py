@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from chanlake.functions import detections as det
 from chanlake.functions.paths import numeric_stem, parent_dir_name, slash_path
-from chanlake.sources.storage import materialize
+from chanlake.sources.storage import materialize, range_tasks
 
 # Image file endings the detector reads (case-sensitive).
 IMAGE_EXTENSIONS = (".jpg", ".jpeg", ".png", ".gif", ".bmp")
@@ -186,10 +186,8 @@ def sequential_ids(df: DataFrame, order: list[str], start_after, id_col: str) ->
     those counts (one row per partition) gives each partition's offset, and a row's
     id is offset plus its place inside the partition.
     """
-    spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
     sorted_df = (
-        df.repartitionByRange(parts, *order)
+        df.repartitionByRange(range_tasks(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())

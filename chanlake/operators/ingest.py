@@ -17,6 +17,7 @@ from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT
 from chanlake.functions.dates import iso_date_prefix, iso_utc_text, ntz_literal, parse_iso_utc
 from chanlake.functions.text import strip_one_at
 from chanlake.sources.lake import LAKE_RECORD_FIELDS, file_channel
+from chanlake.sources.storage import materialize
 from chanlake.sources.tables import MESSAGE_FIELDS, RAW_MESSAGE_COLUMNS
 
 # Longest channel name the raw table accepts.
@@ -84,10 +85,9 @@ def latest_per_channel(
 ) -> DataFrame:
     """Newest ``limit`` posts of each channel of a list, optionally bounded by post date.
 
-    The list is one configuration row, so its channels are broadcast. Ranking uses
-    a per-channel ``row_number`` with a limit, which Spark plans as a partial group
-    limit before the shuffle, so a large channel contributes at most ``limit`` rows
-    per task.
+    The list is one configuration row, so its channels are broadcast. Only distinct post
+    ids are ranked, whatever the limit; the posts themselves are joined to the ids that
+    stay, so a large channel never has its texts sorted in one task.
     """
     if limit < 1:
         raise ValueError("limit must be positive")
@@ -100,10 +100,18 @@ def latest_per_channel(
     matched = chosen.join(
         F.broadcast(channels), strip_one_at(chosen["channel_name"]) == channels["channel"], "left_semi"
     )
-    posts_once = first_fetches(matched)
-    order = Window.partitionBy("channel").orderBy(F.desc("id"))
-    ranked = posts_once.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
-    return ranked
+    channel = strip_one_at(F.col("channel_name"))
+    order = Window.partitionBy("_channel").orderBy(F.desc("_id"))
+    newest = (
+        matched.select(channel.alias("_channel"), F.col("id").alias("_id"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= limit)
+    )
+    # a post without an id ranks last
+    kept = matched.join(newest, (channel == F.col("_channel")) & F.col("id").eqNullSafe(F.col("_id")))
+    others = [c for c in posts.columns if c != "id"]
+    return first_fetches(kept.select(*posts.columns, "rank")).select("channel", *others, "id", "rank")
 
 
 def image_file_path(channel: Column, message_id: Column) -> Column:
@@ -351,8 +359,8 @@ def upsert(
     return updated.unionByName(added)
 
 
-def batch_from_posts(messages: DataFrame) -> DataFrame:
-    """Flattened posts as raw-table candidates: dates parsed, the record kept as JSON."""
+def batch_from_posts(messages: DataFrame, order: str = "fetched_at") -> DataFrame:
+    """Flattened posts as raw-table candidates: dates parsed, the record kept as JSON, and the column ``order``."""
     record = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
     return messages.select(
         "message_id",
@@ -360,7 +368,7 @@ def batch_from_posts(messages: DataFrame) -> DataFrame:
         parse_iso_utc(F.col("message_date")).alias("message_date"),
         *[c for c in MESSAGE_FIELDS[3:]],
         record.alias("raw_data"),
-        "fetched_at",
+        order,
     )
 
 
@@ -382,15 +390,16 @@ def upsert_messages(
     keeps posts of different channels apart.
     """
     batch = batch_from_posts(messages)
-    return upsert(target, last_per_id(batch, posts_order(), keys), as_of, keys=keys)
+    # the upsert reads the winners in three branches
+    return upsert(target, materialize(last_per_id(batch, posts_order(), keys)), as_of, keys=keys)
 
 
 def replace_messages(target: DataFrame, messages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Load flattened posts by whole-row replacement: every loaded id gets ``scraped_at = as_of``."""
     batch = batch_from_posts(messages)
-    return upsert(target, last_per_id(batch, posts_order()), as_of, replace=True)
+    return upsert(target, materialize(last_per_id(batch, posts_order())), as_of, replace=True)
 
 
 def lake_load_order() -> Column:
-    """Load order of lake records: day folder (``unknown`` after dates), file path, array position."""
+    """Load order of collected lake records: day folder (``unknown`` after dates), file path, array position."""
     return F.struct((F.col("day") == "unknown").alias("_late"), F.col("day"), F.col("path"), F.col("pos"))

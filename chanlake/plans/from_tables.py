@@ -529,6 +529,20 @@ def collect_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.normalized_lake_view(written)
 
 
+def collect_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collects the default channel list's newest posts into a lake, then loads that lake into the raw table."""
+    root = fresh_location(spark, "collect_and_load")
+    jobs.collect_to_lake(
+        read_table(spark, tables_dir, "channel_lists"),
+        _posts(spark, tables_dir),
+        read_table(spark, tables_dir, "image_files"),
+        f"{root}/lake",
+        D.DEFAULT_LIST_ID,
+        D.DEFAULT_COLLECT_LIMIT,
+    )
+    return jobs.load_written_lake(spark, f"{root}/lake", _raw(spark, tables_dir), f"{root}/table", D.DEFAULT_AS_OF)
+
+
 def load_lake_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every lake file into the raw table as a new version; returns it."""
     root = fresh_location(spark, "raw_messages")

@@ -286,6 +286,28 @@ def collect_to_lake(
     return lake.read_written_lake(spark, lake_root)
 
 
+def load_written_lake(
+    spark: SparkSession,
+    lake_root: str,
+    target: DataFrame,
+    table_root: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    day: str | None = None,
+) -> DataFrame:
+    """Upsert the lake that the lake writers keep into the raw table, as a new table version.
+
+    Days apply in order, ``unknown`` last, so the latest day's record of a message id
+    wins. With ``day`` only that day's partition is opened. Records without an id or
+    with a channel name too long for the table are left out.
+    """
+    records = lake.read_written_lake(spark, lake_root, day)
+    batch = ingest.loadable(ingest.batch_from_posts(records, order="day"))
+    # dates sort before "unknown"
+    winners = materialize(ingest.last_per_id(batch, F.struct("day", "channel_name", "raw_data")))
+    written = versions.write_version(ingest.upsert(target, winners, as_of), table_root, day or "")
+    return spark.read.schema(RAW_MESSAGES).parquet(written)
+
+
 # ---------------------------------------------------------------- images
 
 
@@ -449,5 +471,6 @@ __all__ = [
     "lake_write_by_day",
     "lake_write_snapshot",
     "load_lake_to_store",
+    "load_written_lake",
     "run_checks",
 ]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake.functions.paths import file_stem, parent_dir_name
+from chanlake.sources.storage import range_tasks
 
 LAKE_RECORD_FIELDS = [
     "message_id",
@@ -182,22 +183,24 @@ def clustered_for_write(records: DataFrame) -> DataFrame:
 
     Each task holds a contiguous key range, so a (day, channel) folder gets one
     file unless it straddles two ranges, and a folder holding a large share of the
-    rows is split by message id over several tasks instead of landing in one.
+    rows is split by message id over several tasks instead of landing in one. The
+    records are counted first, so that tasks keep their size as the lake grows.
     """
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.repartitionByRange(parts, "day", "channel_name", "message_id").sortWithinPartitions(
+    return records.repartitionByRange(range_tasks(records), "day", "channel_name", "message_id").sortWithinPartitions(
         "day", "channel_name", "message_id"
     )
 
 
-def read_written_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Read the lake written by :func:`write_lake`; a missing lake gives no rows."""
+def read_written_lake(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Read the lake written by :func:`write_lake`, or only the partition of one day; a missing lake gives no rows."""
     try:
         df = (
             spark.read.schema(WRITTEN_LAKE)
             .option("basePath", root)
             .json(root)
         )
+        if day is not None:
+            df = df.filter(F.col("day") == day)
         # an empty partition value is stored, and read back, as NULL
         return df.withColumn("channel_name", F.coalesce("channel_name", F.lit("")))
     except Exception as err:

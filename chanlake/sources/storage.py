@@ -34,6 +34,11 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/chanlake/{name}/{uuid.uuid4().hex}"
 
 
+def range_tasks(df: DataFrame, rows: int = 1_000_000) -> int:
+    """Number of range partitions for ``df``: one per core, and more where each would exceed ``rows`` rows."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+
+
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute ``df`` once and cut its lineage, as a Parquet table in a fresh shared folder.
 

@@ -2,9 +2,8 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from chanlake.plans import jobs
+from chanlake.sources import lake
 from chanlake.sources.tables import CHANNEL_LISTS, CHANNEL_POSTS, IMAGE_FILES, LAKE_FILES, OBJECT_DETECTIONS, RAW_MESSAGES
 from chanlake.operators import ingest
 
@@ -44,6 +43,40 @@ def test_collect_to_lake_rerun_gives_same_lake(spark, scratch):
     assert len(got) == 4
 
 
+def test_collected_lake_loads_into_the_raw_table(spark, scratch):
+    lists = spark.createDataFrame([(1, "a, b", T0)], CHANNEL_LISTS)
+    later = dt.datetime(2024, 5, 3, 10)
+    posts = spark.createDataFrame(
+        [
+            _post("a", 1, 5, T0, photo=True),
+            _post("@a", 1, 9, T0 + dt.timedelta(hours=1)),
+            _post("a", 2, 6, T0, date=None),
+            _post("b", 2, 7, T0, date=later),
+            _post("b", 3, 8, T0, date=later),
+        ],
+        CHANNEL_POSTS,
+    )
+    images = spark.createDataFrame([("images/a/1.jpg", T0, 3, b"abc")], IMAGE_FILES)
+    stored = spark.createDataFrame(
+        [(i, "old", T0, "x", False, None, 0, 0, 0, T0, "{}") for i in (1, 9)], RAW_MESSAGES
+    )
+    root = f"{scratch}/lake"
+    jobs.collect_to_lake(lists, posts, images, root, 1, limit=5)
+    table = jobs.load_written_lake(spark, root, stored, f"{scratch}/table", AS_OF)
+    got = {r.message_id: (r.channel_name, r.message_date, r.views, r.image_path, r.scraped_at) for r in table.collect()}
+    # the stored load time stays; of two posts with one id the undated one is loaded last
+    assert got == {
+        1: ("a", dt.datetime(2024, 5, 1, 10), 5, "images/a/1.jpg", T0),
+        2: ("a", None, 6, None, AS_OF),
+        3: ("b", later, 8, None, AS_OF),
+        9: ("old", T0, 0, None, T0),
+    }
+    day = jobs.load_written_lake(spark, root, stored, f"{scratch}/day", AS_OF, day="2024-05-03")
+    assert {r.message_id: r.channel_name for r in day.collect()} == {1: "old", 2: "b", 3: "b", 9: "old"}
+    plan = lake.read_written_lake(spark, root, "2024-05-03")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+
+
 def test_lake_write_snapshot_replaces_day_partition(spark, scratch):
     posts = spark.createDataFrame([_post("a", 1, 5, T0), _post("a", 1, 6, T0), _post("b", 2, 7, T0)], CHANNEL_POSTS)
     root = f"{scratch}/lake"
@@ -102,4 +135,3 @@ def test_full_run_on_small_lake(spark, scratch):
     detections = _detections(spark, [("data/raw/images/chan/1.jpg", [_det("pill", 0.9)], T0, "m")])
     stages = {r.stage: (r.status, r.row_count) for r in jobs.full_refresh_run(files, raw, detections, f"{scratch}/run", AS_OF).collect()}
     assert stages == {"load": ("ok", 1), "transform": ("ok", 1), "enrich": ("ok", 1), "test": ("ok", 0)}
-    assert F is not None

@@ -36,6 +36,14 @@ def test_message_fact_needs_no_join_or_shuffle(spark, sf001):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_newest_posts_rank_ids_only(spark, sf001):
+    posts, lists = read_table(spark, sf001, "channel_posts"), read_table(spark, sf001, "channel_lists")
+    plan = _plan(ingest.latest_per_channel(posts, lists, 18, 2000))
+    windows = [line for line in plan.splitlines() if " Window [row_number()" in line]
+    below = plan[plan.index(windows[0]) :]
+    assert "text" not in below[below.index("FileScan") :].split("ReadSchema: ")[1].splitlines()[0]
+
+
 def _rows(df, drop=()):
     return sorted((tuple(r[c] for c in df.columns if c not in drop) for r in df.collect()), key=repr)
 
