@@ -1,9 +1,10 @@
 """Rebuilding the order of reply from messages that quote each other.
 
 Replies in mail and forum archives repeat what they answer behind ``>`` marks, and what
-that answered behind several. Every message is cut into its own text and the passages it
-quotes at each level. Hashes of the normalised passages are joined to the messages that
-wrote them, which gives each reply its parent; following parents gives the thread.
+that answered behind several. Many keep only a part of it, or write answers in between.
+Every message is cut into blocks of lines at one quote level, and these into paragraphs,
+lines and sentences. Hashes of what is quoted are joined to the messages that wrote it,
+which gives each reply its parent; following parents gives the thread.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from chanlake.sources.storage import materialize
 MARKS = r"^([ \t]*>)+"
 #: A line that only announces a quote.
 ATTRIBUTION = r"(?i)^.{1,200}\bwrote:\s*$"
+#: Where a sentence ends within a paragraph.
+SENTENCE_END = r"(?<=[.!?\u2026\u0964\u1362]) |(?<=[\u3002\uff01\uff1f]) ?"
 
 
 def quote_level(line: Column) -> Column:
@@ -24,28 +27,67 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
 
 
-def passage_key(text: Column) -> Column:
-    """Digest of a passage without regard to case and white space; NULL for a blank one."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
-
+def _blocks(plain: Column) -> Column:
+    """Runs of lines at one quote level, as arrays of the level and the text."""
+    before = F.concat(F.array(F.lit(-1)), F.transform(plain, lambda line: line["level"]))
+    # a run starts with its level between two control characters; the entry past the last line is NULL and drops out
+    marked = F.zip_with(
+        plain,
+        before,
+        lambda line, level: F.when(line["level"] == level, line["text"]).otherwise(
+            F.concat(F.lit("\0"), line["level"].cast("string"), F.lit("\1"), line["text"])
+        ),
+    )
+    runs = F.filter(F.split(F.array_join(marked, "\n"), r"\n?\x00"), lambda run: run != "")
+    return F.transform(runs, lambda run: F.split(run, r"\x01", 2))
+
+
+def _units(block: Column) -> Column:
+    """``level``, ``size`` and ``key`` of a block and of its paragraphs, lines and sentences."""
+    level, text = block[0].cast("int"), block[1]
+    paragraphs = F.split(text, r"\n{2,}")
+    sentences = F.transform(paragraphs, lambda part: F.split(F.translate(part, "\n", " "), SENTENCE_END))
+    flat = F.transform(F.concat(F.array(text), paragraphs), lambda part: F.trim(F.regexp_replace(part, r"\n+", " ")))
+    units = F.filter(F.concat(flat, F.split(text, "\n"), F.flatten(sentences)), lambda unit: unit != "")
+    return F.transform(
+        F.array_distinct(units),
+        lambda unit: F.struct(level.alias("level"), F.length(unit).alias("size"), F.xxhash64(unit).alias("key")),
+    )
 
-def _passage(lines: Column, level: Column | int) -> Column:
-    """The lines at one quote level, without their marks and without announcements of quotes."""
-    chosen = F.filter(lines, lambda line: (line["level"] == level) & ~line["text"].rlike(ATTRIBUTION))
-    return F.array_join(F.transform(chosen, lambda line: line["text"]), "\n")
 
+def split_quotes(messages: DataFrame, text: str) -> DataFrame:
+    """``messages`` with ``_own``, what each says itself, and ``_units``, the passages at all quote levels.
 
-def split_quotes(text: Column) -> Column:
-    """``own`` text of a message and ``quoted``, the passages it quotes from the first level on."""
+    Passages at level 0 are the message's own.
+    """
     lines = F.transform(
         F.split(text, "\n"),
         lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, MARKS + " ?", "").alias("text")),
     )
-    deepest = F.array_max(F.transform(lines, lambda line: line["level"]))
-    levels = F.when(deepest > 0, F.sequence(F.lit(1), deepest)).otherwise(F.array().cast("array<int>"))
-    own = F.when(deepest > 0, F.regexp_replace(_passage(lines, 0), r"^\s+|\s+$", "")).otherwise(text)
-    return F.struct(own.alias("own"), F.transform(levels, lambda level: _passage(lines, level)).alias("quoted"))
+    # the short search spares most lines the long one
+    def announces(line: Column) -> Column:
+        return F.lower(line["text"]).contains("wrote:") & line["text"].rlike(ATTRIBUTION)
+
+    # columns of their own, so that each is computed once for all its uses
+    table = messages.withColumn("_lines", F.filter(lines, lambda line: ~announces(line)))
+    table = table.withColumn(
+        "_plain",
+        F.transform(
+            "_lines",
+            lambda line: F.struct(
+                line["level"].alias("level"),
+                F.trim(F.regexp_replace(F.lower(line["text"]), r"[\s\x00\x01]+", " ")).alias("text"),
+            ),
+        ),
+    )
+    written = F.transform(F.filter("_lines", lambda line: line["level"] == 0), lambda line: line["text"])
+    answer = F.regexp_replace(F.array_join(written, "\n"), r"^\s+|\s+$", "")
+    return table.withColumns(
+        {
+            "_own": F.when(F.col(text).rlike(r"(^|\n)[ \t]*>"), answer).otherwise(F.col(text)),
+            "_units": F.flatten(F.transform(_blocks(F.col("_plain")), _units)),
+        }
+    )
 
 
 def _threads(parents: DataFrame) -> DataFrame:
@@ -85,35 +127,39 @@ def link_quotes(
     by conversation, thread, depth and message gives the order of reply. The text column keeps only what the
     message itself says.
 
-    The parent is the earliest message of the conversation that wrote the passage quoted
-    at the lowest level; if that message is missing, the next level counts. Messages that
+    The parent is the earliest message of the conversation that wrote a passage quoted at
+    the lowest level; if no such message is there, the next level counts. A passage is a
+    whole block of quoted lines or a paragraph, line or sentence of it. Where several
+    messages are quoted at that level, passages that only one message wrote count before
+    others, and longer ones before shorter ones. Messages that
     quote nothing known start a thread, as do those without a conversation or number. A
     NULL or empty text stays as it is. Repeated numbers count as one message when links
     are followed, and every row stays. Input columns named like a new column are replaced.
     """
     new = ("parent", "thread", "depth")
     names = [c for c in messages.columns if c.lower() not in new]
-    parts = messages.select(
-        F.col(conversation).alias("_conversation"), F.col(message).alias("_message"), *names
-    ).withColumn("_parts", split_quotes(F.col(text_column)))
+    parts = split_quotes(messages, text_column).select(
+        F.col(conversation).alias("_conversation"),
+        F.col(message).alias("_message"),
+        *(F.col("_own").alias(c) if c == text_column else F.col(c) for c in names),
+        "_units",
+    )
     parts = materialize(parts, "messages")
     known = parts.where("_conversation is not null and _message is not null").select(
-        F.col("_conversation").alias("conversation"), F.col("_message").alias("message"), "_parts"
+        F.col("_conversation").alias("conversation"), F.col("_message").alias("message"), "_units"
     )
+    units = known.select("conversation", "message", F.inline("_units"))
     wrote = (
-        known.withColumn("key", passage_key(F.col("_parts.own")))
-        .where("key is not null")
+        units.where("level = 0")
         .groupBy("conversation", "key")
-        .agg(F.min("message").alias("parent"))
-    )
-    quoted = known.select("conversation", "message", F.posexplode("_parts.quoted").alias("level", "passage")).select(
-        "conversation", "message", "level", passage_key(F.col("passage")).alias("key")
+        .agg(F.min("message").alias("parent"), (F.min("message") != F.max("message")).alias("shared"))
     )
     answered = (
-        quoted.join(wrote, ["conversation", "key"])
+        units.where("level > 0")
+        .join(wrote, ["conversation", "key"])
         .where("parent < message")
         .groupBy("conversation", "message")
-        .agg(F.min(F.struct("level", "parent")).alias("nearest"))
+        .agg(F.min(F.struct("level", "shared", -F.col("size"), "parent")).alias("nearest"))
     )
     parents = (
         known.select("conversation", "message")
@@ -126,7 +172,7 @@ def link_quotes(
         F.col("conversation").alias("_conversation"), F.col("message").alias("_message"), "parent", F.col("root").alias("thread"), "depth"
     )
     return parts.join(placed, ["_conversation", "_message"], "left").select(
-        *(F.col("_parts.own").alias(c) if c == text_column else F.col(c) for c in names),
+        *names,
         "parent",
         F.coalesce("thread", "_message").alias("thread"),
         F.coalesce("depth", F.lit(0)).alias("depth"),

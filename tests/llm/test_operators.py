@@ -179,6 +179,23 @@ def test_quotes(spark):
     }
 
 
+def test_parts_of_messages_are_found(spark):
+    # messages made up for the test
+    rows = [
+        (1, "Hello all,\nwhich pump fits the old tank? It leaks.\n\nIs the shop open today?"),
+        (2, "Hello all,\n\nthe blue one\ndoes. Or buy a new tank."),
+        (3, "> Is the shop open today?\nYes, until six."),
+        (4, "> Hello all,\n>\n> the blue one\nThanks.\n>> It leaks.\nNot any more."),
+        (5, "> the blue one does.\nNo.\n> Yes, until six.\nIt closed at five, I was there myself."),
+        (6, "> No.\n>> Yes, until six.\n> It closed at five, I was there myself.\nSorry!"),
+        (7, "> Hello all,\n[...]\nHello."),
+    ]
+    table = spark.createDataFrame([("a", *row) for row in rows], "conv_id string, turn long, text string")
+    got = {r.turn: (r.parent, r.text) for r in link_quotes(table).collect()}
+    assert {turn: parent for turn, (parent, _) in got.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 5, 7: 1}
+    assert got[4][1] == "Thanks.\nNot any more."
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = []
