@@ -91,29 +91,54 @@ def split_quotes(messages: DataFrame, text: str) -> DataFrame:
 
 
 def _threads(parents: DataFrame) -> DataFrame:
-    """First message and depth of every message, by doubling the steps towards the root.
+    """First message, depth and branch of every message, by doubling the steps towards the root.
 
     ``parents(conversation, message, parent)`` has one row per message; a parent is an
-    earlier message, so the walk ends.
+    earlier message, so the walk ends. A branch lists the places on the way down where it
+    takes another answer than the first: the depth of the message answered there, negated,
+    and the answer taken.
     """
+    first = parents.where("parent is not null").groupBy("conversation", "parent").agg(F.min("message").alias("message"))
+    marked = parents.join(first.select("conversation", "message", F.lit(True).alias("first")), ["conversation", "message"], "left")
+    turn = F.array(F.struct(F.lit(0).alias("up"), F.col("message").alias("answer")))
     current = materialize(
-        parents.select(
-            "conversation", "message", F.coalesce("parent", "message").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth")
+        marked.select(
+            "conversation",
+            "message",
+            F.coalesce("parent", "message").alias("root"),
+            F.col("parent").isNotNull().cast("int").alias("depth"),
+            F.when(F.col("parent").isNotNull() & F.col("first").isNull(), turn).otherwise(F.slice(turn, 1, 0)).alias("branch"),
+            F.col("parent").isNull().alias("done"),
         ),
         "threads",
     )
-    while True:
-        above = current.where("depth > 0").select(
-            "conversation", F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")
+    # seen from a message further up, every turn lies deeper
+    deeper = F.transform("branch", lambda x: F.struct((x["up"] - F.col("more")).alias("up"), x["answer"].alias("answer")))
+    settled = current.where("done")
+    while not (walking := current.where("not done")).isEmpty():
+        above = settled.union(walking).select(
+            "conversation",
+            F.col("message").alias("root"),
+            F.col("root").alias("next"),
+            F.col("depth").alias("more"),
+            F.col("branch").alias("upper"),
+            "done",
         )
-        if above.join(current.where("depth > 0").select("conversation", "root").distinct(), ["conversation", "root"], "left_semi").isEmpty():
-            return current
         current = materialize(
-            current.join(above, ["conversation", "root"], "left").select(
-                "conversation", "message", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+            walking.drop("done")
+            .join(above, ["conversation", "root"])
+            .select(
+                "conversation",
+                "message",
+                F.col("next").alias("root"),
+                (F.col("depth") + F.col("more")).alias("depth"),
+                F.concat("upper", deeper).alias("branch"),
+                "done",
             ),
             "threads",
         )
+        settled = settled.union(current.where("done"))
+    return settled.drop("done")
 
 
 def link_quotes(
@@ -123,9 +148,9 @@ def link_quotes(
 
     ``conversation`` names the archive or page that holds a message and ``message`` its
     number there, in the order of writing. Adds ``parent`` (the message it answers),
-    ``thread`` (the first message above it) and ``depth`` (answers in between); sorting
-    by conversation, thread, depth and message gives the order of reply. The text column keeps only what the
-    message itself says.
+    ``thread`` (the first message above it), ``depth`` (answers in between) and ``branch``,
+    which tells apart the lines of answers in a thread; ``in_reply_order`` sorts by them.
+    The text column keeps only what the message itself says.
 
     The parent is the earliest message of the conversation that wrote a passage quoted at
     the lowest level; if no such message is there, the next level counts. A passage is a
@@ -136,7 +161,7 @@ def link_quotes(
     NULL or empty text stays as it is. Repeated numbers count as one message when links
     are followed, and every row stays. Input columns named like a new column are replaced.
     """
-    new = ("parent", "thread", "depth")
+    new = ("parent", "thread", "depth", "branch")
     names = [c for c in messages.columns if c.lower() not in new]
     parts = split_quotes(messages, text_column).select(
         F.col(conversation).alias("_conversation"),
@@ -169,16 +194,27 @@ def link_quotes(
     )
     parents = materialize(parents, "parents")
     placed = parents.join(_threads(parents), ["conversation", "message"]).select(
-        F.col("conversation").alias("_conversation"), F.col("message").alias("_message"), "parent", F.col("root").alias("thread"), "depth"
+        F.col("conversation").alias("_conversation"), F.col("message").alias("_message"), "parent", F.col("root").alias("thread"), "depth", "branch"
     )
     return parts.join(placed, ["_conversation", "_message"], "left").select(
         *names,
         "parent",
         F.coalesce("thread", "_message").alias("thread"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
+        F.coalesce("branch", F.array().cast(placed.schema["branch"].dataType)).alias("branch"),
     )
 
 
+def in_reply_order(linked: DataFrame, conversation: str = "conv_id", message: str = "turn") -> DataFrame:
+    """Linked messages as conversations: each message before its answers, and one branch after the other.
+
+    Where a message has several answers, everything below the first comes before the
+    second. Every message stays a row of its own, so that a long thread can spread over
+    many tasks and files.
+    """
+    return linked.orderBy(conversation, "thread", "branch", "depth", message)
+
+
 def chat_messages(linked: DataFrame, role_column: str = "role", text_column: str = "text") -> DataFrame:
     """Linked messages with ``chat``, each message marked with its role for a chat template.
 

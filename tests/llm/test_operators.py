@@ -15,7 +15,7 @@ from chanlake.llm.line_dedup import without_repeated_lines
 from chanlake.llm.minhash_dedup import near_duplicates
 from chanlake.llm.piece_tokenizer import decode_texts, encode_texts, read_model
 from chanlake.llm.quality import score_quality
-from chanlake.llm.quote_links import link_quotes
+from chanlake.llm.quote_links import in_reply_order, link_quotes
 from chanlake.llm.toxicity import score_toxicity
 from chanlake.llm.url_rules import judge_urls, url_rules
 from chanlake.llm.vantage_tree import nearest_by_vantage_trees
@@ -196,6 +196,21 @@ def test_parts_of_messages_are_found(spark):
     assert got[4][1] == "Thanks.\nNot any more."
 
 
+def test_order_of_reply_follows_branches(spark):
+    rng = random.Random(6)
+    parents = {i: rng.choice([None, i - 1, i - 1, rng.randrange(i)]) if i else None for i in range(60)}
+    # messages made up for the test
+    rows = [("a", i, f"text {i}" + (f"\n> text {p}" if p is not None else "")) for i, p in parents.items()]
+
+    def below(parent):
+        return [x for i, p in parents.items() if p == parent for x in (i, *below(i))]
+
+    linked = link_quotes(spark.createDataFrame(rows, "conv_id string, turn long, text string"))
+    got = in_reply_order(linked).collect()
+    assert {r.turn: r.parent for r in got} == parents
+    assert [r.turn for r in got] == below(None)
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = []
