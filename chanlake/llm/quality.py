@@ -66,14 +66,13 @@ def score_quality(
     text_column: str = "text",
     language_column: str = "lang",
     fit_rows: int = 4000,
-    pool_rows: int = 8000,
     rounds: int = 2,
 ) -> DataFrame:
     """``documents`` with ``quality_score``, the chance from 0 to 1 that the whole text is good, and ``accepted``.
 
     ``labels(doc_id, quality)`` marks some documents with 1 for good and 0 for bad. At most
-    ``fit_rows`` of each class and ``pool_rows`` unlabelled documents, chosen by a hash of
-    their id, take part in the training; every document is scored.
+    ``fit_rows`` of each class, chosen by a hash of their id, take part in the training,
+    and with them every unlabelled document that a view is sure of. Every document is scored.
 
     NULL and empty texts are scored as pages without words. Every row stays, repeated
     ones too; input columns named like a new column are replaced. Without labels of both
@@ -84,27 +83,21 @@ def score_quality(
     known = labels.where("doc_id is not null and quality in (0, 1)").select(
         F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("label")
     )
-    unlabelled = documents.select(F.col("doc_id").alias("_id")).join(known, "_id", "left_anti")
-    chosen = (
-        drawn(known.where("label = 1"), fit_rows, "_id")
-        .union(drawn(known.where("label = 0"), fit_rows, "_id"))
-        .union(drawn(unlabelled.where("_id is not null"), pool_rows, "_id").withColumn("label", F.lit(None)))
-    )
-    # at most 2 * fit_rows + pool_rows ids
-    sample = _with_views(
-        documents.select(F.col("doc_id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-        .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-        .select("_id", "label", "text", "lang"),
+    # at most 2 * fit_rows ids
+    chosen = F.broadcast(drawn(known.where("label = 1"), fit_rows, "_id").union(drawn(known.where("label = 0"), fit_rows, "_id")))
+    if documents.join(chosen, F.col("doc_id") == F.col("_id")).select("label").distinct().count() < 2:
+        return documents.withColumns({"quality_score": F.lit(1.0), "accepted": F.lit(True)})
+    viewed = _with_views(
+        documents.select(F.col("doc_id").alias("_id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")),
         "text",
         "lang",
     )
-    sample = materialize(sample.drop("text").repartition(4), "quality_sample")
-    if sample.where("label is not null").select("label").distinct().count() < 2:
-        return documents.withColumns({"quality_score": F.lit(1.0), "accepted": F.lit(True)})
-    shapes = common_tokens(sample, "_shapes", SHAPES)
-    rows = _with_features(sample, shapes).select("_id", "label", *VIEWS).cache()
+    shapes = common_tokens(viewed, "_shapes", SHAPES)
+    marks = known.select("_id", F.lit(True).alias("known")).distinct()
+    rows = materialize(_with_features(viewed, shapes).select("_id", *VIEWS).join(marks, "_id", "left"), "quality_views")
+    labelled = rows.where("known").join(chosen, "_id").select("_id", "label", *VIEWS).repartition(4).cache()
+    pool = rows.where("known is null").select("_id", *VIEWS)
     held = F.pmod(F.xxhash64("_id", F.lit("calibration")), F.lit(4)) == 0
-    labelled, pool = rows.where("label is not null"), rows.where("label is null").drop("label")
     models = {view: fit_logistic(labelled.where(~held), view, steps=STEPS) for view in VIEWS}
     for _ in range(rounds):
         sure = {}
@@ -125,7 +118,7 @@ def score_quality(
     unseen = labelled.where(held)
     last = unseen if unseen.select("label").distinct().count() == 2 else labelled
     together = fit_logistic(judged(last), "both")
-    rows.unpersist()
+    labelled.unpersist()
     scored = together.transform(judged(_with_features(_with_views(documents, text_column, language_column), shapes)))
     score = vector_to_array("both_chance")[1]
     return scored.select(*kept, score.alias("quality_score"), (score >= 0.5).alias("accepted"))

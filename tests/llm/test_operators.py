@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chanlake.llm import quality
 from chanlake.llm.components import connected_components
 from chanlake.llm.domain_mixing import mixed_documents, mixing_rates
 from chanlake.llm.knn_join import nearest_by_inner_product
@@ -16,6 +17,7 @@ from chanlake.llm.minhash_dedup import near_duplicates
 from chanlake.llm.piece_tokenizer import decode_texts, encode_texts, read_model
 from chanlake.llm.quality import score_quality
 from chanlake.llm.quote_links import in_reply_order, link_quotes
+from chanlake.llm.text_models import fit_logistic
 from chanlake.llm.toxicity import score_toxicity
 from chanlake.llm.url_rules import judge_urls, url_rules
 from chanlake.llm.vantage_tree import nearest_by_vantage_trees
@@ -231,6 +233,24 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in toxic.values())
 
 
+def test_quality_learns_from_every_unlabelled_document(spark, monkeypatch):
+    fitted = []
+
+    def counting(rows, *args, **kwargs):
+        fitted.append(rows.count())
+        return fit_logistic(rows, *args, **kwargs)
+
+    monkeypatch.setattr(quality, "fit_logistic", counting)
+    good = F.col("doc_id") % 2 == 0
+    documents = spark.range(12000).toDF("doc_id").select(
+        "doc_id", F.when(good, "a quiet line of plain words").otherwise("BUY!! NOW!! BUY!!").alias("text"), F.lit("en").alias("lang")
+    )
+    labels = documents.where("doc_id < 400").select("doc_id", good.cast("int").alias("quality"))
+    scored = quality.score_quality(documents, labels, rounds=1)
+    assert scored.where(F.col("accepted") != good).isEmpty()
+    assert max(fitted) > 11600
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(words(rng, rng.randrange(5, 90), "ab"[i % 4 == 0])), "xy"[i % 4 == 0]) for i in range(400)]
