@@ -21,8 +21,8 @@ from chanlake.sources.storage import materialize
 SURE = 0.95
 VIEWS = ["text_view", "page"]
 LANGUAGES = ["en", "de", "fr", "es"]
-#: Steps of each fit; views that exchange labels need not settle fully.
-STEPS = 10
+#: Most steps of each fit, so that the labels which views exchange come from settled models.
+STEPS = 25
 #: Different word shapes that the text view counts.
 SHAPES = 300
 
