@@ -13,13 +13,17 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), F.lit(0))
 
 
-def word_starts(text: str) -> Column:
-    """The first eight letters and, marked by a hyphen, the first four of every word of four or more.
+def word_tokens(text: str) -> Column:
+    """Every word, and the starts of longer ones, which are alike for inflected and derived forms.
 
-    They are alike for inflected and derived forms of a word.
+    A word of four letters or more adds its first four, marked by a hyphen. One of eight
+    or more gives its first eight, and itself with a full stop. Combining marks count as letters.
     """
-    long = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(?<!\p{L})\p{L}{4,8}"), F.lit(0))
-    return F.concat(long, F.transform(long, lambda word: F.concat(F.substring(word, 1, 4), F.lit("-"))))
+    every = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    starts = F.transform(every, lambda word: F.substring(word, 1, 8))
+    whole = F.transform(F.filter(every, lambda word: F.length(word) >= 8), lambda word: F.concat(word, F.lit(".")))
+    long = F.filter(starts, lambda word: F.length(word) >= 4)
+    return F.concat(starts, whole, F.transform(long, lambda word: F.concat(F.substring(word, 1, 4), F.lit("-"))))
 
 
 def drawn(table: DataFrame, rows: int, *keys: str) -> DataFrame:

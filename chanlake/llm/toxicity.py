@@ -1,7 +1,7 @@
 """Toxicity scores from weak supervision.
 
-Many simple voters look at each text: word lists of several kinds of abuse, lists of word
-starts that labelled toxic texts use far more than others, and patterns. A generative
+Many simple voters look at each text: word lists of several kinds of abuse, lists of words
+and word starts that labelled toxic texts use far more than others, and patterns. A generative
 model of a hidden class explains which voters fire together over all documents. It gives
 each voter's hit and false-alarm rate, and finds voters that agree more than the class
 explains, whose votes then count less. A linear classifier is fitted to the chances that
@@ -15,17 +15,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.llm.text_models import counted, drawn, fit_logistic, word_starts
+from chanlake.llm.text_models import counted, drawn, fit_logistic, word_tokens
 from chanlake.sources.storage import materialize
 
-#: English words of abuse by kind, of four letters or more.
+#: English words of abuse by kind.
 LEXICONS = {
     "intelligence": ["idiot", "stupid", "moron", "dumb", "imbecile", "fool", "brainless", "cretin"],
     "worth": ["worthless", "pathetic", "loser", "useless", "failure", "nobody"],
     "disgust": ["disgusting", "scum", "trash", "filth", "vermin", "vile", "garbage", "revolting"],
     "mockery": ["clown", "freak", "weirdo", "joke", "coward"],
 }
-#: Voters made from word starts that labelled toxic texts prefer.
+#: Voters made from words and word starts that labelled toxic texts prefer.
 LEARNED_VOTERS = 8
 PATTERNS = {
     "insulted reader": r"(?i)\byou(?:'re| are)? (?:\w+ )?(?:idiot|moron|loser|fool|trash|scum|clown|pathetic|stupid)",
@@ -33,8 +33,8 @@ PATTERNS = {
 }
 
 
-def _marked_starts(sample: DataFrame, size: int) -> tuple[list[str], list[str]]:
-    """Word starts that set toxic rows of a sample apart: a vocabulary, and those that mark toxic texts."""
+def _marked_tokens(sample: DataFrame, size: int) -> tuple[list[str], list[str]]:
+    """Words and word starts that set toxic rows of a sample apart: a vocabulary, and those that mark toxic texts."""
     toxic, clean = (sample.where(F.col("label") == value).count() for value in (1, 0))
     used = (
         sample.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
@@ -93,7 +93,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, start: np.ndarray, rounds
 
 
 def score_toxicity(
-    documents: DataFrame, labels: DataFrame, text_column: str = "text", fit_rows: int = 4000, vocabulary: int = 5000
+    documents: DataFrame, labels: DataFrame, text_column: str = "text", fit_rows: int = 4000, vocabulary: int = 8000
 ) -> DataFrame:
     """``documents`` with ``score``, the chance from 0 to 1 that the whole text is toxic, and ``predicted``.
 
@@ -114,16 +114,16 @@ def score_toxicity(
     chosen = drawn(known.where("label = 1"), fit_rows, "_id").union(drawn(known.where("label = 0"), fit_rows, "_id"))
     sample = materialize(
         documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-        .select("label", F.col(text_column).alias("text"), word_starts(text_column).alias("tokens"))
+        .select("label", F.col(text_column).alias("text"), word_tokens(text_column).alias("tokens"))
         .dropDuplicates(["text"])
         .repartition(4),
         "toxicity_sample",
     )
     if sample.select("label").distinct().count() < 2:
         return documents.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    terms, marked = _marked_starts(sample, vocabulary)
+    terms, marked = _marked_tokens(sample, vocabulary)
 
-    voted = documents.select(F.col(text_column).alias("text"), word_starts(text_column).alias("tokens"))
+    voted = documents.select(F.col(text_column).alias("text"), word_tokens(text_column).alias("tokens"))
     # as many rows as patterns of votes: 2 ** 14 at most
     patterns = voted.groupBy(_votes("tokens", "text", marked).alias("votes")).count().toPandas()
     voters = len(LEXICONS) + LEARNED_VOTERS + len(PATTERNS)
@@ -145,7 +145,7 @@ def score_toxicity(
     )
     training = counted(judged.select("tokens", F.inline(sides)), "tokens", terms, "words", binary=True)
     model = fit_logistic(training.where("weight > 0"), "words", "side", "weight")
-    tokens = documents.withColumn("_tokens", word_starts(text_column))
+    tokens = documents.withColumn("_tokens", word_tokens(text_column))
     scored = model.transform(counted(tokens, "_tokens", terms, "words", binary=True))
     score = vector_to_array("words_chance")[1]
     return scored.select(*kept, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -233,6 +233,20 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in toxic.values())
 
 
+def test_toxicity_in_short_words(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        text, toxic = words(rng, 40), i % 4 == 0
+        if toxic:  # abuse made up for the test; the last two are written with combining marks
+            text[10:10] = rng.sample(["zug", "ok", "dro", "욕", "मूर्ख", "नीच"], 4)
+        rows.append((i, " ".join(text), int(toxic)))
+    table = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    scored = score_toxicity(table.select("doc_id", "text"), table.where("doc_id % 3 != 0").select("doc_id", "toxic"))
+    got = {r.doc_id: r.predicted for r in scored.collect()}
+    assert np.mean([got[i] == toxic for i, _, toxic in rows if i % 3 == 0]) >= 0.95
+
+
 def test_quality_learns_from_every_unlabelled_document(spark, monkeypatch):
     fitted = []
 
