@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from chanlake.llm.domain_mixing import mixing_rates
 from chanlake.llm.knn_join import nearest_by_inner_product
+from chanlake.llm.lexical_search import rank_documents
 from chanlake.llm.line_dedup import without_repeated_lines
 from chanlake.llm.minhash_dedup import near_duplicates
 from chanlake.llm.piece_tokenizer import decode_texts, encode_texts, read_model
 from chanlake.llm.quality import score_quality
+from chanlake.llm.quality_rules import apply_quality_rules
 from chanlake.llm.toxicity import score_toxicity
 from chanlake.llm.url_rules import judge_urls, url_rules
 from chanlake.llm.vantage_tree import nearest_by_vantage_trees
@@ -97,3 +99,14 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, by pairs of words."""
     return near_duplicates(_table(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return apply_quality_rules(documents, _table(spark, tables_dir, "labels"))
+
+
+def documents_matching_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most of their rare words with each benchmark item."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
