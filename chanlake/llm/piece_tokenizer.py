@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -25,8 +26,8 @@ MARKER = "▁"
 #: Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-#: Distinct words that a Python worker remembers with their ids before it starts anew.
-REMEMBERED = 200_000
+#: Characters of distinct words that a Python worker remembers with their ids before it starts anew.
+REMEMBERED = 2_000_000
 #: Texts worked on at once; split into words they need many times their own memory.
 TEXTS_AT_ONCE = 100
 
@@ -134,8 +135,9 @@ class PieceEncoder:
         # where no piece goes on after a word, words can be encoded, and remembered, one by one
         alone = not any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece, _, _ in self.model.pieces)
         self.part = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+" if alone else "(?s).+")
-        self.spelling = [_spelling(piece, kind) for piece, _, kind in self.model.pieces]
+        self.spelling = pa.array([_spelling(piece, kind) for piece, _, kind in self.model.pieces], pa.binary())
         self.known: dict[str, array] = {}
+        self.remembered = 0
         self.differing: set[str] = set()
 
     def normalise(self, text: str) -> str:
@@ -150,15 +152,16 @@ class PieceEncoder:
 
     def learn(self, parts: set[str]) -> None:
         """Encode parts not seen before, many at once and on several threads."""
-        if len(self.known) + len(parts) > REMEMBERED:
-            self.known, self.differing = {}, set()
+        if self.remembered > REMEMBERED:
+            self.known, self.differing, self.remembered = {}, set(), 0
         new = [part for part in parts if part not in self.known]
+        self.remembered += sum(map(len, new))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         # the library puts the first marker back itself
         plain = [part.removeprefix(MARKER) if self.model.dummy_prefix else part for part in new]
         for part, given, expected in zip(new, encoded, self.library.encode(plain), strict=True):
-            usual = part.startswith(MARKER) and part != MARKER and not self.model.merge_spaces
-            if usual and given.ids != expected:
+            # the library gives nothing for a space alone
+            if part != MARKER and given.ids != expected:
                 self.differing.add(part)
             self.known[part] = array("i", expected if part in self.differing else given.ids)
 
@@ -179,10 +182,17 @@ class PieceEncoder:
             same.append(not self.differing or self.differing.isdisjoint(parts))
         return ids, same
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for; bytes that are no valid text become replacement characters."""
-        text = b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ") if self.model.dummy_prefix else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids stand for; bytes that are no valid text become replacement characters."""
+        pieces = self.spelling.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=ids.is_null()), b"")
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1) if self.model.dummy_prefix else texts
 
 
 @functools.lru_cache(maxsize=2)
@@ -245,7 +255,6 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "token_ids"
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(ids: pa.Array) -> list[pa.Array]:
-        encoder = _encoder(shared.value, 1)
-        return [pa.array([None if i is None else encoder.decode(i) for i in ids.to_pylist()], pa.string())]
+        return [_encoder(shared.value, 1).decode(ids)]
 
     return _added(encoded, ids_column, decode, "decoded string")

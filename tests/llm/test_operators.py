@@ -14,7 +14,7 @@ from chanlake.llm.domain_mixing import mixed_documents, mixing_rates
 from chanlake.llm.knn_join import nearest_by_inner_product
 from chanlake.llm.line_dedup import without_repeated_lines
 from chanlake.llm.minhash_dedup import near_duplicates
-from chanlake.llm.piece_tokenizer import decode_texts, encode_texts, read_model
+from chanlake.llm.piece_tokenizer import BYTE, decode_texts, encode_texts, parse_model, read_model
 from chanlake.llm.quality import score_quality
 from chanlake.llm.quote_links import in_reply_order, link_quotes
 from chanlake.llm.text_models import fit_logistic
@@ -157,6 +157,29 @@ def test_pieces_round_trip(spark):
         assert got[i].decoded == text
         assert got[i].token_ids == (None if text is None else library.encode(text))
     assert {r.parity for r in got.values()} == {True, None}
+    assert encode_texts(table.limit(0), data).isEmpty()
+
+
+def test_pieces_of_a_model_that_merges_spaces(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    data = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # the setting on extra spaces is the last field 4 of the file: key 0x20, value 0
+    at = data.rindex(b"\x20\x00")
+    data = data[:at] + b"\x20\x01" + data[at + 2 :]
+    assert parse_model(data).merge_spaces
+    library = SentencePieceProcessor(model_proto=data)
+    texts = ["  two   spaces  ", "The cat.", " ", "", "日本語  🙂"]
+    for row in encode_texts(spark.createDataFrame(list(enumerate(texts)), DOCS), data).collect():
+        assert row.token_ids == library.encode(row.text) and row.parity
+
+
+def test_bytes_that_are_no_text_are_replaced(spark):
+    data = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    first = next(i for i, (_, _, kind) in enumerate(parse_model(data).pieces) if kind == BYTE)
+    ids = [[first + 0xFF], [first + 0xC3, first + 0xA9], [], None]
+    table = spark.createDataFrame([(i,) for i in ids], "token_ids array<int>")
+    assert [r.decoded for r in decode_texts(table, data).collect()] == ["\ufffd", "é", "", None]
 
 
 def test_quotes(spark):
