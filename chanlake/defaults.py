@@ -21,3 +21,5 @@ DEFAULT_LIST_ID = 18
 DEFAULT_COLLECT_LIMIT = 1000
 # Lake day folder loaded by the single-day jobs when none is named.
 DEFAULT_DAY = "2024-06-29"
+# Message ids per separately written range of the raw table.
+DEFAULT_RANGE_WIDTH = 1_000_000

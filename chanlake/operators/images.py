@@ -225,16 +225,10 @@ def detection_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
-def append_detections(enriched: DataFrame, table: DataFrame | None = None) -> DataFrame:
-    """The detection table after appending ``enriched`` with sequential ids after the current maximum."""
-    spark = enriched.sparkSession
-    if table is None:
-        table = spark.createDataFrame([], DETECTION_TABLE)
-        current_max = 0
-    else:
-        current_max = table.agg(F.coalesce(F.max("detection_id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = sequential_ids(detection_rows(enriched), ["processed_at", "image_path"], current_max, "detection_id")
-    return table.select(*DETECTION_TABLE_COLUMNS).unionByName(numbered.select(*DETECTION_TABLE_COLUMNS))
+def numbered_detections(enriched: DataFrame, last_id: int = 0) -> DataFrame:
+    """Enriched results as new rows of the detection table, with the ids after ``last_id``."""
+    numbered = sequential_ids(detection_rows(enriched), ["processed_at", "image_path"], last_id, "detection_id")
+    return numbered.select(*DETECTION_TABLE_COLUMNS)
 
 
 def latest_per_image(table: DataFrame) -> DataFrame:

@@ -320,12 +320,12 @@ def detection_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _detection_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return images.append_detections(_enriched(spark, tables_dir))
+    return images.numbered_detections(_enriched(spark, tables_dir))
 
 
 def append_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detection table after appending this run's results with sequential ids (written)."""
-    table = _written(_detection_table(spark, tables_dir), "detection_table")
+    table = jobs.append_detections(_enriched(spark, tables_dir), fresh_location(spark, "detection_table"))
     return table.select(
         "detection_id",
         "message_id",
@@ -593,7 +593,7 @@ def posts_stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams exported posts into a lake; returns the lake."""
     root = fresh_location(spark, "posts_stream_to_lake")
     source = streams.file_stream(spark, tables_dir, CHANNEL_POSTS, "channel_posts.parquet")
-    written = streams.posts_stream_to_lake(source, f"{root}/lake", f"{root}/checkpoint")
+    written = streams.posts_stream_to_lake(source, read_table(spark, tables_dir, "image_files"), f"{root}/lake", f"{root}/checkpoint")
     return jobs.normalized_lake_view(written)
 
 

@@ -14,10 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT
+from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT, DEFAULT_RANGE_WIDTH
 from chanlake.functions.paths import parent_dir_name
 from chanlake.operators import images, ingest, marts, quality, staging
-from chanlake.sources import lake, results, versions
+from chanlake.sources import lake, parts, results, versions
 from chanlake.sources.storage import materialize
 from chanlake.sources.tables import MESSAGE_FIELDS, RAW_MESSAGES
 
@@ -82,20 +82,55 @@ def load_lake_to_store(
     return _load(lake.scan_lake(files), target, table_root, as_of, rejects_root, strict)
 
 
+def upsert_ranges(
+    winners: DataFrame,
+    initial: DataFrame,
+    table_root: str,
+    as_of: dt.datetime,
+    width: int = DEFAULT_RANGE_WIDTH,
+    label: str = "",
+) -> DataFrame:
+    """Upsert one row per message id into the table at ``table_root``, rewriting only the id ranges that change.
+
+    The first call starts the table from ``initial`` and cuts it into ranges of ``width``
+    ids; later calls read and write the ranges of the incoming ids alone.
+    """
+    spark = winners.sparkSession
+    stored_width = parts.range_width(spark, table_root)
+    if stored_width is None:
+        parts.write_ranges(ingest.upsert(initial, winners, as_of), table_root, "message_id", width, label=label)
+    else:
+        # one number per range, not per row
+        touched = winners.select(parts.key_range("message_id", stored_width)).distinct().collect()
+        ranges = [row[0] for row in touched]
+        if ranges:
+            stored = parts.read_parts(spark, table_root, RAW_MESSAGES, ranges)
+            changed = ingest.upsert(stored, winners, as_of)
+            parts.write_ranges(changed, table_root, "message_id", stored_width, ranges, label)
+    return parts.read_parts(spark, table_root, RAW_MESSAGES)
+
+
 def incremental_day_load(
     files: DataFrame,
-    target: DataFrame,
+    initial: DataFrame,
     day: str,
     table_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
     rejects_root: str | None = None,
+    width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
-    """Load one day folder of the lake into the raw table as a new version labelled with the day.
+    """Load one day folder of the lake into the raw table at ``table_root``, labelled with the day.
 
-    An absent day loads nothing and the table stays as it is. A rerun, or a rerun
-    after a stop before the write finished, gives the same table.
+    The table is started from ``initial`` when it does not exist yet. After that a day costs
+    the id ranges of its own posts, not a copy of the table. An absent day loads nothing. A
+    rerun, or a rerun after a stop before the write finished, gives the same table.
     """
-    return _load(lake.scan_lake_day(files, day), target, table_root, as_of, rejects_root, False, label=day)
+    coerced = materialize(ingest.coerce_raw(lake.scan_lake_day(files, day)))
+    if rejects_root is not None:
+        versions.write_version(ingest.load_rejects(coerced), rejects_root, day)
+    accepted = ingest.loadable(coerced).withColumn("day", F.lit(day))
+    winners = materialize(ingest.last_per_id(accepted, ingest.lake_load_order()))
+    return upsert_ranges(winners, initial, table_root, as_of, width, day)
 
 
 def lake_days(files: DataFrame) -> dict[str, str]:
@@ -311,6 +346,21 @@ def load_written_lake(
 # ---------------------------------------------------------------- images
 
 
+def append_detections(enriched: DataFrame, table_root: str, latest_only: bool = False) -> DataFrame:
+    """Append enriched images to the detection table at ``table_root``; returns the whole table.
+
+    New rows get the ids after the last one. They are written as files of their own, and
+    those of earlier runs stay in place. With ``latest_only`` the table is written anew, with
+    the latest result of each image.
+    """
+    spark = enriched.sparkSession
+    new = images.numbered_detections(enriched, parts.last_key(spark, table_root))
+    if latest_only:
+        new = images.latest_per_image(parts.read_parts(spark, table_root, images.DETECTION_TABLE).unionByName(new))
+    parts.write_part(new, table_root, "detection_id", append=not latest_only)
+    return parts.read_parts(spark, table_root, images.DETECTION_TABLE)
+
+
 def enrich_images_job(
     detections: DataFrame,
     raw: DataFrame,
@@ -336,14 +386,7 @@ def enrich_images_job(
     results.write_results_csv(enriched, f"{out_root}/results_csv/{run}")
     results.write_summary_json(images.detection_summary(enriched), f"{out_root}/summary_json/{run}")
 
-    table_root = f"{out_root}/detection_table"
-    current = versions.read_latest(spark, table_root, spark.createDataFrame([], images.DETECTION_TABLE))
-    table = images.append_detections(enriched, current)
-    if mode == "replace":
-        table = images.latest_per_image(table)
-    written = versions.write_version(table, table_root)
-    table = spark.read.schema(images.DETECTION_TABLE).parquet(written)
-
+    table = append_detections(enriched, f"{out_root}/detection_table", latest_only=mode == "replace")
     facts = marts.fct_messages(staging.staged_messages(raw), as_of)
     versions.write_version(marts.fct_image_detections(table, facts), f"{out_root}/fct_image_detections")
     return table

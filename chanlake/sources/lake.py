@@ -69,11 +69,25 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores)
 
 
-def array_elements(body: Column) -> Column:
+#: Written after a body before it is parsed: a parser that misses it stopped inside the body.
+END = "\x7fend of the lake file\x7f"
+
+
+def array_elements(body: Column, kind: str = "string") -> Column:
     """The elements of a JSON array as JSON texts; NULL for any body that is not exactly one array."""
-    # an only entry: text after the array would make it more than one, or no JSON
-    wrapped = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("\n}")), "map<string,array<string>>")
-    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, "r"))
+    # text after the array would make other entries, or no JSON, or hide the end mark
+    wrapped = F.from_json(F.concat(F.lit('{"r":'), body, F.lit(f'\n,"{END}":[]}}')), f"map<string,array<{kind}>>")
+    return F.when((F.size(wrapped) == 2) & F.map_contains_key(wrapped, END), F.element_at(wrapped, "r"))
+
+
+def _objects(body: Column) -> Column:
+    """Which elements of a JSON array are objects; NULL where their texts show it.
+
+    A text element is read without its quotes. Only if it starts with a brace does it look
+    like an object, so other bodies need no second look.
+    """
+    typed = F.transform(array_elements(body, "variant"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    return F.when(body.rlike(r'"(\{|\\u007[bB])'), typed)
 
 
 def scan_lake(files: DataFrame) -> DataFrame:
@@ -84,9 +98,10 @@ def scan_lake(files: DataFrame) -> DataFrame:
     element's ``message_id`` when it is a JSON integer). Files that are empty, not
     JSON or not an array, and elements that are not objects, give no rows.
     """
-    bodies = spread(files.select("path", "body"))
-    elements = bodies.select("path", F.posexplode(array_elements(F.col("body"))).alias("pos", "record"))
-    return elements.filter(F.col("record").startswith("{")).select(
+    bodies = spread(files.select("path", "body")).withColumn("objects", _objects(F.col("body")))
+    elements = bodies.select("path", "objects", F.posexplode(array_elements(F.col("body"))).alias("pos", "record"))
+    is_object = F.coalesce(F.get("objects", F.col("pos")), F.lit(True))
+    return elements.filter(F.col("record").startswith("{") & is_object).select(
         "path",
         F.col("pos").cast("int").alias("pos"),
         parent_dir_name(F.col("path")).alias("day"),
@@ -107,7 +122,8 @@ def scan_lake_day(files: DataFrame, day: str) -> DataFrame:
 def corrupt_lake_files(files: DataFrame) -> DataFrame:
     """Files whose body is not a JSON array, with reason ``empty``, ``not_array`` or ``invalid_json``."""
     body = F.col("body")
-    one_value = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), "array<string>")) == 1
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(f'\n,"{END}"]')), "array<string>")
+    one_value = (F.size(values) == 2) & (F.element_at(values, 2) == END)
     reason = F.when(body.rlike(r"^\s*$"), F.lit("empty")).when(
         array_elements(body).isNull(),
         F.when(one_value & ~body.rlike(r"^\s*\["), F.lit("not_array")).otherwise(F.lit("invalid_json")),
@@ -135,18 +151,32 @@ def file_channel(path: Column) -> Column:
     return file_stem(path)
 
 
-def read_lake_folder(spark: SparkSession, root: str) -> DataFrame:
+def day_folders(spark: SparkSession, root: str, day: str, depth: int = 3) -> list[str]:
+    """The folders named ``day`` under ``root``, at most ``depth`` levels down."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for level in range(depth):
+        path = jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), *["*"] * level, day]))
+        found += [status.getPath().toString() for status in path.getFileSystem(conf).globStatus(path) or []]
+    return found
+
+
+def read_lake_folder(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Read collected array files under ``root`` (any depth) as ``(path, body)`` relative to ``root``.
 
-    A missing root gives no rows.
+    With ``day`` only the folders of that name are listed and read, whatever else the lake
+    holds. A missing root or day gives no rows.
     """
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("body", T.StringType())])
+    if day is not None and not day_folders(spark, root, day):
+        return spark.createDataFrame([], schema)
     try:
         raw = (
             spark.read.option("wholetext", True)
             .option("recursiveFileLookup", True)
             .option("pathGlobFilter", "*.json")
-            .text(root)
+            .text(root if day is None else day_folders(spark, root, day))
         )
     except Exception as err:  # the folder does not exist
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):

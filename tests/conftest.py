@@ -10,6 +10,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("chanlake-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -176,14 +176,13 @@ def test_sequential_detection_ids(spark):
                                                     + images.det.DETECTIONS_TYPE.simpleString()
                                                     + ", processed_at timestamp_ntz"), 0.25).schema,
     )
-    table = images.append_detections(enriched)
-    rows = table.collect()
+    rows = images.numbered_detections(enriched).collect()
     assert sorted(r.detection_id for r in rows) == list(range(1, 51))
     ordered = sorted(rows, key=lambda r: r.detection_id)
     keys = [(r.processed_at, r.image_path) for r in ordered]
     assert keys == sorted(keys)
-    again = images.append_detections(enriched, table)
-    assert sorted(r.detection_id for r in again.collect()) == list(range(1, 101))
+    again = images.numbered_detections(enriched, last_id=50)
+    assert sorted(r.detection_id for r in again.collect()) == list(range(51, 101))
 
 
 def test_lake_write_by_day_is_idempotent(spark, scratch):

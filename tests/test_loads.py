@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from chanlake.operators import images
 from chanlake.plans import jobs
 from chanlake.sources import lake, versions
-from chanlake.sources.tables import LAKE_FILES, RAW_MESSAGES
+from chanlake.sources.tables import LAKE_FILES, RAW_MESSAGES, read_table
 
 AS_OF = dt.datetime(2024, 6, 1)
 T0 = dt.datetime(2024, 5, 1)
@@ -51,8 +52,9 @@ def test_incremental_day_load_resumes_after_stopped_write(spark, scratch):
     start = spark.createDataFrame([], RAW_MESSAGES)
     root = f"{scratch}/t"
     clean = _rows(jobs.incremental_day_load(files, start, "2024-05-01", f"{scratch}/clean", AS_OF))
-    # A run that stopped mid-write leaves an unfinished version folder behind.
-    os.makedirs(os.path.join(root, "v=000001-2024-05-01", "_temporary"))
+    # A run that stopped mid-write leaves unfinished files, or an unfinished list of them, behind.
+    os.makedirs(os.path.join(root, "parts", "stopped", "_temporary"))
+    os.makedirs(os.path.join(root, "list", "v=000001-2024-05-01", "_temporary"))
     resumed = jobs.incremental_day_load(files, start, "2024-05-01", root, AS_OF)
     assert _rows(resumed) == clean
     rerun = jobs.incremental_day_load(files, resumed, "2024-05-01", root, AS_OF)
@@ -88,3 +90,40 @@ def test_lake_folder_on_disk_matches_table_scan(spark, scratch):
     assert scanned == [("2024-05-01/chan.json", 0, "2024-05-01", 1), ("2024-05-01/chan.json", 1, "2024-05-01", 2), ("unknown/chan.json", 0, "unknown", 3)]
     assert [r.path for r in lake.corrupt_lake_files(from_disk).collect()] == ["2024-05-02/bad.json"]
     assert lake.read_lake_folder(spark, os.path.join(scratch, "missing")).count() == 0
+    one_day = lake.read_lake_folder(spark, root, day="2024-05-01")
+    assert [f.rpartition("/lake/")[2] for f in one_day.inputFiles()] == ["2024-05-01/chan.json"]
+    assert [r.path for r in one_day.collect()] == ["2024-05-01/chan.json"]
+    assert lake.read_lake_folder(spark, root, day="2030-01-01").isEmpty()
+
+
+def _written_files(root):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(f"{root}/parts") for name in names if name.endswith(".parquet")}
+
+
+def test_day_load_rewrites_only_the_ranges_of_its_ids(spark, scratch):
+    stored = [(i, "chan", T0, "old", False, None, 0, 0, 0, T0, "{}") for i in range(0, 100, 2)]
+    start = spark.createDataFrame(stored, RAW_MESSAGES)
+    days = {"2024-05-01": [_rec(i, 1) for i in range(5, 15)], "2024-05-02": [_rec(11, 2), _rec(12, 2), _rec(205, 2)]}
+    files = spark.createDataFrame([(f"b/{day}/chan.json", json.dumps(records), T0) for day, records in days.items()], LAKE_FILES)
+    root = f"{scratch}/t"
+    jobs.incremental_day_load(files, start, "2024-05-01", root, AS_OF, width=10)
+    before = _written_files(root)
+    table = jobs.incremental_day_load(files, start, "2024-05-02", root, AS_OF)
+    new = _written_files(root) - before
+    assert {os.path.basename(os.path.dirname(path)) for path in new} == {"key_range=10", "key_range=200"}
+    assert _rows(table) == _rows(jobs.load_lake_to_store(files, start, f"{scratch}/full", AS_OF))
+    # an absent day writes nothing
+    jobs.incremental_day_load(files, start, "2030-01-01", root, AS_OF)
+    assert _written_files(root) == before | new
+
+
+def test_detections_are_added_as_new_files(spark, sf001, scratch):
+    enriched = images.enrich_images(read_table(spark, sf001, "object_detections").limit(60))
+    first = jobs.append_detections(enriched, scratch).count()
+    before = _written_files(scratch)
+    table = jobs.append_detections(enriched, scratch)
+    assert before < _written_files(scratch)
+    assert before <= {path.removeprefix("file://") for path in table.inputFiles()}
+    assert sorted(r.detection_id for r in table.collect()) == list(range(1, 2 * first + 1))
+    latest = jobs.append_detections(enriched, scratch, latest_only=True)
+    assert latest.groupBy("image_path").count().where("count > 1").isEmpty() and not latest.isEmpty()

@@ -62,7 +62,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
             "latest": _rows(ingest.latest_per_channel(posts, lists, 18, 100)),
             "merge": _rows(ingest.lake_merge_first_wins(lake.scan_lake(files), ingest.normalize_messages(posts))),
             "upsert": _rows(ingest.upsert_messages(raw, ingest.normalize_messages(posts))),
-            "detections": _rows(images.append_detections(images.enrich_images(detections)), drop=("detection_id",)),
+            "detections": _rows(images.numbered_detections(images.enrich_images(detections)), drop=("detection_id",)),
         }
 
     baseline = run()

@@ -26,13 +26,18 @@ def test_lake_bodies(spark):
         "g": " \n",
         "h": '[{"message_id":1}',
         "i": "[]",
+        "j": '[{"message_id":1}]} garbage',
+        "k": '[{"message_id":1}]] garbage',
+        "l": '{"message_id":1}] garbage',
+        "m": '[{"message_id":1}]} garbage ]',
+        "n": '["{\\"message_id\\":5}", {"message_id":6,"message_text":"{"}, "\\u007b", 7, null]',
     }
     files = spark.createDataFrame([(f"b/2024-01-01/{k}.json", v) for k, v in bodies.items()], "path string, body string")
     scan = lake.scan_lake(files)
-    assert sorted((r.path[-6], r.pos, r.message_id) for r in scan.collect()) == [("a", 0, 1), ("a", 1, 2)]
-    assert [r.views for r in ingest.coerce_raw(scan).orderBy("pos").collect()] == [2, 0]
+    assert sorted((r.path[-6], r.pos, r.message_id) for r in scan.collect()) == [("a", 0, 1), ("a", 1, 2), ("n", 1, 6)]
+    assert [r.views for r in ingest.coerce_raw(scan.where("path like '%a.json'")).orderBy("pos").collect()] == [2, 0]
     reasons = {r.path[-6]: r.reason for r in lake.corrupt_lake_files(files).collect()}
-    invalid = dict.fromkeys("bcdeh", "invalid_json")
+    invalid = dict.fromkeys("bcdehjklm", "invalid_json")
     assert reasons == invalid | {"f": "not_array", "g": "empty"}
 
 
