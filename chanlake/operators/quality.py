@@ -137,6 +137,18 @@ def check_non_negative_views(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("views") < 0).select("message_id", "channel_name", "views")
 
 
+def quarantine_reasons(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
+    """Why a raw row may not reach the marts, in ascending order; empty if it may. NULL counters pass."""
+    faults = {
+        "future_date": F.col("message_date") > ntz_literal(as_of),
+        "negative_forwards": F.col("forwards") < 0,
+        "negative_views": F.col("views") < 0,
+        "no_channel": F.col("channel_name") == "",
+        "no_date": F.col("message_date").isNull(),
+    }
+    return F.filter(F.array(*[F.when(found, F.lit(reason)) for reason, found in faults.items()]), F.isnotnull)
+
+
 def check_suite(
     models: dict[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF
 ) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -546,3 +546,35 @@ def image_analysis(detection_table: DataFrame) -> DataFrame:
         F.col("total_images").alias("count"),
         F.sum("total_images").over(Window.partitionBy()).alias("grand_total"),
     ).orderBy("category")
+
+
+def shared_ads(raw: DataFrame) -> DataFrame:
+    """Ads found in at least two channels: how often, in how many, who posted them first, and when last.
+
+    Two posts carry the same ad if their texts have the same letters, A-Z without case.
+    Digests of the letters are grouped, first within a channel, so that neither long texts
+    nor the posts of an ad that runs everywhere are shuffled; the letters come back from one
+    post of each shared ad. Posts without letters or without a channel name are ignored.
+    """
+    letters = fold_ascii(F.regexp_replace("message_text", r"\P{L}+", ""))
+    ads = raw.select(
+        F.when(letters != "", F.sha2(letters, 256)).alias("_ad"),
+        fold_ascii(F.trim("channel_name")).alias("_channel"),
+        "message_date",
+        "message_id",
+    ).where(F.col("_ad").isNotNull() & (F.col("_channel") != ""))
+    dated = F.when(F.col("message_date").isNotNull(), F.struct("message_date", "message_id", "_channel"))
+    by_channel = ads.groupBy("_ad", "_channel").agg(
+        F.count("*").alias("_posts"), F.min(dated).alias("_first"), F.max("message_date").alias("_last"), F.min("message_id").alias("_example")
+    )
+    shared = by_channel.groupBy("_ad").agg(
+        F.sum("_posts").alias("posts"),
+        F.count("*").alias("channels"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("last_date"),
+        F.min("_example").alias("message_id"),
+    )
+    texts = raw.select("message_id", letters.alias("ad"))
+    return texts.join(shared.where("channels > 1"), "message_id").select(
+        "ad", "posts", "channels", F.col("_first._channel").alias("first_channel"), F.col("_first.message_date").alias("first_date"), "last_date"
+    )

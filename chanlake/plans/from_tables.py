@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import defaults as D
-from chanlake.operators import images, ingest, marts, quality, reports, staging
+from chanlake.operators import coverage, images, ingest, marts, quality, reports, staging
 from chanlake.plans import jobs
 from chanlake.sources import lake, results, versions
 from chanlake.sources.storage import fresh_location
@@ -622,3 +622,29 @@ def price_changes_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: posts, mean engagement per post and view growth in its latest active week."""
     return reports.channel_reach(_raw(spark, tables_dir))
+
+
+def shared_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads that run in several channels, with who posted them first."""
+    return reports.shared_ads(_raw(spark, tables_dir))
+
+
+def load_coverage_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and images of each channel that reached, or miss, each stage of a run."""
+    return coverage.load_coverage_by_channel(
+        _posts(spark, tables_dir),
+        _files(spark, tables_dir),
+        _raw(spark, tables_dir),
+        read_table(spark, tables_dir, "image_files"),
+        _detections(spark, tables_dir),
+    )
+
+
+def publish_checked_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the marts of the clean raw rows after checking them; returns every row's faults or key."""
+    return jobs.publish_checked_marts(_raw(spark, tables_dir), fresh_location(spark, "checked_marts"), D.DEFAULT_AS_OF)
+
+
+def post_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every version of each exported post, with the times between which it was valid."""
+    return jobs.update_post_history(_posts(spark, tables_dir), fresh_location(spark, "post_history"))

@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT, DEFAULT_RANGE_WIDTH
 from chanlake.functions.paths import parent_dir_name
-from chanlake.operators import images, ingest, marts, quality, staging
+from chanlake.operators import history, images, ingest, marts, quality, staging
 from chanlake.sources import lake, parts, results, versions
 from chanlake.sources.storage import materialize
 from chanlake.sources.tables import MESSAGE_FIELDS, RAW_MESSAGES
@@ -219,6 +220,8 @@ def table_after_days(
 # ---------------------------------------------------------------- star schema
 
 
+# One row per mart: where a release has it.
+RELEASE = "model string, path string"
 MART_NAMES = ("dim_channels", "dim_dates", "fct_messages")
 
 
@@ -444,6 +447,59 @@ def run_checks(
     return summary
 
 
+def publish_checked_marts(raw: DataFrame, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build the marts from the clean raw rows and publish them if every data check passes.
+
+    Rows with a fault are written to ``<root>/quarantine`` with all their reasons. The marts
+    of the others are written beside the published ones and checked there. A failing check
+    raises :class:`FailedChecks` once its rows are stored, and readers keep seeing the marts
+    of the last good run: a release lists the folders of all marts, so they change together.
+
+    Returns one row per raw row: ``message_id``, ``reasons`` and, for clean ones, ``message_key``.
+    """
+    spark = raw.sparkSession
+    judged = raw.withColumn("reasons", quality.quarantine_reasons(as_of))
+    is_clean = F.size("reasons") == 0
+    versions.write_version(judged.where(~is_clean), f"{root}/quarantine")
+    clean = judged.where(is_clean).drop("reasons")
+    folders = {name: versions.write_version(df, f"{root}/candidates/{name}") for name, df in star_schema(clean, as_of).items()}
+    run_checks(clean, f"{root}/checks", as_of, {name: spark.read.parquet(path) for name, path in folders.items()}, strict=True)
+    versions.write_version(spark.createDataFrame(list(folders.items()), RELEASE), f"{root}/releases")
+    key = staging.message_key(F.col("message_id"), F.col("message_date"))
+    return judged.select("message_id", "reasons", F.when(is_clean, key).alias("message_key"))
+
+
+def read_published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A mart of the last release under ``root``."""
+    release = versions.read_latest(spark, f"{root}/releases", spark.createDataFrame([], RELEASE))
+    # one row per mart
+    found = release.where(F.col("model") == name).first()
+    if found is None:
+        raise FileNotFoundError(f"mart {name} has not been published under {root}")
+    return spark.read.parquet(found.path)
+
+
+def update_post_history(posts: DataFrame, root: str, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Add fetched posts to the history table at ``root``; returns the whole history.
+
+    Only the id ranges of the incoming posts are read and written again. Every version keeps
+    the times at which it was seen, so posts fetched long ago can arrive in any run and the
+    history is the one that a single run over all fetches gives.
+    """
+    spark = posts.sparkSession
+    schema = T.StructType.fromDDL(history.HISTORY)
+    fetches = history.post_fetches(posts)
+    stored_width, ranges = parts.range_width(spark, root), None
+    if stored_width is not None:
+        width = stored_width
+        # one number per range, not per post
+        ranges = [row[0] for row in fetches.select(parts.key_range("message_id", width)).distinct().collect()]
+        fetches = fetches.unionByName(history.known_fetches(parts.read_parts(spark, root, schema, ranges)))
+    if ranges != []:
+        parts.write_ranges(materialize(history.post_versions(fetches)), root, "message_id", width, ranges)
+    return parts.read_parts(spark, root, schema).drop("fetched")
+
+
 def full_refresh_run(
     files: DataFrame,
     raw: DataFrame,
