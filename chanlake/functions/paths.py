@@ -32,3 +32,8 @@ def numeric_stem(path: Column) -> Column:
     """The file stem as a bigint when it is only ASCII digits, else NULL."""
     stem = file_stem(path)
     return F.when(stem.rlike(r"^[0-9]+$"), stem.try_cast("long"))
+
+
+def image_channel(path: Column) -> Column:
+    """The folder right below the first folder ``images`` of a path; ``''`` when the file is in none."""
+    return F.regexp_extract(slash_path(path), "(?:^|/)images/([^/]+)/", 1)

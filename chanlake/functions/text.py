@@ -55,6 +55,11 @@ def strip_one_at(col: Column) -> Column:
     return F.regexp_replace(col, r"^@", "")
 
 
+def channel_identity(name: Column) -> Column:
+    """What tells channels apart across tables: the name without surrounding spaces, one leading ``@`` and capitals."""
+    return fold_ascii(strip_one_at(F.trim(name)))
+
+
 def first_matching_label(
     text: Column, rules: Sequence[tuple[str, Sequence[str]]], default: str
 ) -> Column:

@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.functions.paths import slash_path
-from chanlake.functions.text import fold_ascii, strip_one_at
+from chanlake.functions.paths import image_channel
+from chanlake.functions.text import channel_identity
 from chanlake.operators import images, ingest
 from chanlake.sources import lake
 
 STAGES = ("exported", "in_lake", "stored")
 
 
-def channel_of(name: Column) -> Column:
-    """A channel's name without surrounding spaces, one leading ``@`` and capitals of A-Z."""
-    return fold_ascii(strip_one_at(F.trim(name)))
-
-
 def load_coverage_by_channel(
     posts: DataFrame, lake_files: DataFrame, raw: DataFrame, image_files: DataFrame, detections: DataFrame
 ) -> DataFrame:
@@ -34,7 +29,7 @@ def load_coverage_by_channel(
 
     def tagged(rows: DataFrame, name: Column, message_id: str, stage: str) -> DataFrame:
         return rows.where(F.col(message_id) != 0).select(
-            channel_of(name).alias("channel_name"),
+            channel_identity(name).alias("channel_name"),
             F.col(message_id).alias("message_id"),
             *[F.lit(stage == s).alias(s) for s in STAGES],
         )
@@ -54,10 +49,9 @@ def load_coverage_by_channel(
         zero.alias("images_missing"),
         zero.alias("images_pending"),
     )
-    missing = ingest.media_manifest(posts, image_files).select(channel_of(F.col("channel_name")).alias("channel_name"), F.lit(0).alias("pending"))
-    folder = F.regexp_extract(slash_path(F.col("path")), "(?:^|/)images/([^/]+)/", 1)
+    missing = ingest.media_manifest(posts, image_files).select(channel_identity(F.col("channel_name")).alias("channel_name"), F.lit(0).alias("pending"))
     pending = images.pending_detection_images(image_files, detections).select("path").distinct()
-    pictures = missing.unionByName(pending.select(channel_of(folder).alias("channel_name"), F.lit(1).alias("pending")))
+    pictures = missing.unionByName(pending.select(channel_identity(image_channel(F.col("path"))).alias("channel_name"), F.lit(1).alias("pending")))
     pictures = pictures.groupBy("channel_name").agg(
         *[zero.alias(c) for c in ("exported_posts", "missing_in_lake", "lake_posts", "missing_in_store")],
         F.count_if(F.col("pending") == 0).alias("images_missing"),

@@ -191,3 +191,29 @@ def engagement_by_image_type(image_facts: DataFrame) -> DataFrame:
         )
         .orderBy("image_category")
     )
+
+
+def refreshed_mart(stored: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """The rows of a mart before and after a refresh, matched by key, with what became of each.
+
+    ``change`` is ``added``, ``removed``, ``changed`` or NULL. Rows are compared on all columns
+    but ``updated_at``; an unchanged row keeps the time of the version that is stored. The
+    columns of a removed row are those it had.
+    """
+    values = [c for c in current.columns if c not in (key, "updated_at")]
+    has_time = "updated_at" in current.columns
+
+    def packed(table: DataFrame, name: str) -> DataFrame:
+        since = F.col("updated_at") if has_time else F.lit(None)
+        return table.select(key, F.struct(*values).alias(name), since.alias(f"{name}_since"))
+
+    both = packed(stored, "_old").join(packed(current, "_new"), key, "full")
+    change = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
+    )
+    out = both.withColumns({"change": change, "_row": F.coalesce("_new", "_old")})
+    since = F.when(change.isNull(), F.col("_old_since")).otherwise(F.col("_new_since"))
+    columns = [key, *[F.col(f"_row.{c}").alias(c) for c in values], *([since.alias("updated_at")] if has_time else [])]
+    return out.select(*columns, "change")

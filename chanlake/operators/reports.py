@@ -578,3 +578,66 @@ def shared_ads(raw: DataFrame) -> DataFrame:
     return texts.join(shared.where("channels > 1"), "message_id").select(
         "ad", "posts", "channels", F.col("_first._channel").alias("first_channel"), F.col("_first.message_date").alias("first_date"), "last_date"
     )
+
+
+#: Phrases that say whether a product can be had; those of the first line win.
+UNAVAILABLE = ("out of stock", "unavailable", "not available")
+AVAILABLE = ("available", "stock")
+
+
+def product_availability_by_channel(
+    raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, terms: Sequence[str] = PRODUCT_TERMS
+) -> DataFrame:
+    """Per product term and channel: posts that call it available or not, and what the latest dated one says.
+
+    Posts dated after ``as_of`` and posts without such a phrase are ignored; undated ones
+    count, but are never the latest.
+    """
+
+    def says(phrases: Sequence[str]) -> Column:
+        return F.greatest(*[contains_ascii_ci(F.col("message_text"), phrase) for phrase in phrases])
+
+    status = F.when(says(UNAVAILABLE), "unavailable").when(says(AVAILABLE), "available")
+    known = raw.where(F.col("message_date").isNull() | (F.col("message_date") <= ntz_literal(as_of))).withColumn("status", status)
+    dated = F.when(F.col("message_date").isNotNull(), F.struct("message_date", "message_id", "status"))
+    return (
+        term_mentions(known.where(F.col("status").isNotNull()), terms, ["channel_name", "message_date", "message_id", "status"])
+        .groupBy("product", "channel_name")
+        .agg(
+            F.count_if(F.col("status") == "available").alias("available_posts"),
+            F.count_if(F.col("status") == "unavailable").alias("unavailable_posts"),
+            F.max(dated).alias("_last"),
+        )
+        .select(
+            "product",
+            "channel_name",
+            "available_posts",
+            "unavailable_posts",
+            F.col("_last.status").alias("last_status"),
+            F.col("_last.message_date").alias("last_date"),
+        )
+    )
+
+
+def health_topic_trends(facts: DataFrame, channels: DataFrame, dates: DataFrame, topics: Sequence[str] = PRODUCT_TERMS) -> DataFrame:
+    """Posts on health topics per week, channel type and topic, with the subtotals over any of them.
+
+    A post that names several topics counts for each, and once where topics are added up. A
+    column that is added up is NULL. Both dimensions are joined on their keys; adaptive
+    execution broadcasts them once it has measured them.
+    """
+    posts = (
+        facts.join(channels.select("channel_key", "channel_type"), "channel_key")
+        .join(dates.select("date_key", F.to_date(F.date_trunc("week", "date_full")).alias("week_start")), "date_key")
+        .select("message_text", "message_id", "week_start", "channel_type", "channel_key", "total_engagement")
+    )
+    columns = ["message_id", "week_start", "channel_type", "channel_key", "total_engagement"]
+    named = term_mentions(posts, topics, columns).withColumnRenamed("product", "topic")
+    counts = [
+        F.count("*").alias("posts"), F.count_distinct("channel_key").alias("channels"), F.sum("total_engagement").alias("engagement")
+    ]
+    # a post's first topic stands for all of them where topics are added up
+    once = F.min("position").over(Window.partitionBy("message_id"))
+    whole = named.withColumn("_first", once).where("position = _first").cube("week_start", "channel_type").agg(*counts)
+    by_topic = named.cube("week_start", "channel_type", "topic").agg(*counts).where(F.col("topic").isNotNull())
+    return by_topic.unionByName(whole.withColumn("topic", F.lit(None).cast("string")))

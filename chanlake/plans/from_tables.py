@@ -540,7 +540,9 @@ def collect_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         D.DEFAULT_LIST_ID,
         D.DEFAULT_COLLECT_LIMIT,
     )
-    return jobs.load_written_lake(spark, f"{root}/lake", _raw(spark, tables_dir), f"{root}/table", D.DEFAULT_AS_OF)
+    return jobs.load_written_lake(
+        spark, f"{root}/lake", _raw(spark, tables_dir), f"{root}/table", D.DEFAULT_AS_OF, rejects_root=f"{root}/rejects"
+    )
 
 
 def load_lake_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -648,3 +650,43 @@ def publish_checked_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every version of each exported post, with the times between which it was valid."""
     return jobs.update_post_history(_posts(spark, tables_dir), fresh_location(spark, "post_history"))
+
+
+def product_availability_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which channels call each product available or unavailable, and what their latest post says."""
+    return reports.product_availability_by_channel(_raw(spark, tables_dir), D.DEFAULT_AS_OF)
+
+
+def health_topic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly posts on health topics by topic and channel type, with all subtotals."""
+    models = _models(spark, tables_dir)
+    return reports.health_topic_trends(models["fct_messages"], models["dim_channels"], models["dim_dates"])
+
+
+def lake_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and kinds of values of lake records, and when each was first and last written."""
+    return lake.lake_format_drift(_files(spark, tables_dir))
+
+
+def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the lake's files into one per day and channel; returns the new lake's records."""
+    return jobs.compact_lake(_files(spark, tables_dir), fresh_location(spark, "compact_lake"))
+
+
+def remove_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes the default list's channels from all tables; returns removed and kept rows per table."""
+    names = ("channel_posts", "lake_files", "message_store", "image_files", "object_detections")
+    return jobs.remove_channels(
+        {name: read_table(spark, tables_dir, name) for name in names},
+        read_table(spark, tables_dir, "channel_lists"),
+        D.DEFAULT_LIST_ID,
+        fresh_location(spark, "remove_channels"),
+        D.DEFAULT_AS_OF,
+    )
+
+
+def refresh_marts_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all lake files and brings the marts up to date; returns each mart row that changed."""
+    return jobs.refresh_marts_after_load(
+        _files(spark, tables_dir), _raw(spark, tables_dir), fresh_location(spark, "refresh_marts"), as_of=D.DEFAULT_AS_OF
+    )

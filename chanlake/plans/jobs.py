@@ -10,13 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT, DEFAULT_RANGE_WIDTH
-from chanlake.functions.paths import parent_dir_name
+from chanlake.functions.paths import image_channel, parent_dir_name
+from chanlake.functions.text import channel_identity
 from chanlake.operators import history, images, ingest, marts, quality, staging
 from chanlake.sources import lake, parts, results, versions
 from chanlake.sources.storage import materialize
@@ -331,15 +333,19 @@ def load_written_lake(
     table_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
     day: str | None = None,
+    rejects_root: str | None = None,
 ) -> DataFrame:
     """Upsert the lake that the lake writers keep into the raw table, as a new table version.
 
     Days apply in order, ``unknown`` last, so the latest day's record of a message id
     wins. With ``day`` only that day's partition is opened. Records without an id or
-    with a channel name too long for the table are left out.
+    with a channel name too long for the table go to ``rejects_root`` with the reason.
     """
-    records = lake.read_written_lake(spark, lake_root, day)
-    batch = ingest.loadable(ingest.batch_from_posts(records, order="day"))
+    records = ingest.batch_from_posts(lake.read_written_lake(spark, lake_root, day), order="day")
+    if rejects_root is not None:
+        reason = ingest.reject_reason(F.col("message_id"), F.col("channel_name"))
+        versions.write_version(records.withColumn("reason", reason).where("reason is not null"), rejects_root, day or "")
+    batch = ingest.loadable(records)
     # dates sort before "unknown"
     winners = materialize(ingest.last_per_id(batch, F.struct("day", "channel_name", "raw_data")))
     written = versions.write_version(ingest.upsert(target, winners, as_of), table_root, day or "")
@@ -479,6 +485,108 @@ def read_published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(found.path)
 
 
+def refresh_marts_after_load(
+    files: DataFrame,
+    initial: DataFrame,
+    root: str,
+    day: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    width: int = DEFAULT_RANGE_WIDTH,
+) -> DataFrame:
+    """Load lake files, of one day or all, and bring the marts up to date; returns each mart row that changed.
+
+    The raw table and the message fact are kept in ranges of message ids, and only the ranges
+    that the loaded posts fall in are read, compared and written again. The two dimensions
+    are small and made anew from the whole table. Before the first run the marts are those
+    of ``initial``. As the marts are compared with the raw table itself, a run that follows
+    one that stopped in between finds what that one left undone.
+    """
+    spark = files.sparkSession
+    coerced = materialize(ingest.coerce_raw(lake.scan_lake(files) if day is None else lake.scan_lake_day(files, day)))
+    versions.write_version(ingest.load_rejects(coerced), f"{root}/rejects", day or "")
+    accepted = ingest.loadable(coerced).withColumn("day", parent_dir_name(F.col("path")))
+    winners = materialize(ingest.last_per_id(accepted, ingest.lake_load_order()))
+    facts_root = f"{root}/fct_messages"
+    ranges = None
+    stored_width = parts.range_width(spark, facts_root)
+    if stored_width is not None:
+        ranges = [row[0] for row in winners.select(parts.key_range("message_id", stored_width)).distinct().collect()]
+    raw = upsert_ranges(winners, initial, f"{root}/raw_messages", as_of, width, day or "")
+    before, after = star_schema(initial, as_of), star_schema(raw, as_of)
+    changes = []
+    for name, key in (("dim_channels", "channel_key"), ("dim_dates", "date_key")):
+        stored = versions.read_latest(spark, f"{root}/{name}", before[name].limit(0))
+        if versions.latest_version(spark, f"{root}/{name}") is None:
+            stored = before[name]
+        rows = materialize(marts.refreshed_mart(stored, after[name], key))
+        versions.write_version(_current(rows), f"{root}/{name}")
+        changes.append((name, key, rows))
+    if ranges is None:
+        stored, current = before["fct_messages"], after["fct_messages"]
+    else:
+        stored = parts.read_parts(spark, facts_root, before["fct_messages"].schema, ranges)
+        touched = parts.read_parts(spark, f"{root}/raw_messages", RAW_MESSAGES, ranges)
+        current = star_schema(touched, as_of)["fct_messages"]
+    rows = materialize(marts.refreshed_mart(stored, current, "message_key"))
+    if ranges != []:
+        parts.write_ranges(_current(rows), facts_root, "message_id", stored_width or width, ranges, day or "")
+    changes.append(("fct_messages", "message_key", rows))
+    return reduce(
+        DataFrame.unionByName,
+        [
+            rows.where(F.col("change").isNotNull()).select(F.lit(name).alias("mart"), F.col(key).alias("row_key"), "change")
+            for name, key, rows in changes
+        ],
+    )
+
+
+def _current(refreshed: DataFrame) -> DataFrame:
+    """The rows that a mart has after a refresh."""
+    return refreshed.where("change is null or change != 'removed'").drop("change")
+
+
+def compact_lake(files: DataFrame, root: str) -> DataFrame:
+    """Merge the lake's files into one per day and channel; returns the new lake's records.
+
+    The new lake is written whole as a version of ``<root>/files`` and the old files stay.
+    Those that are no JSON array go to ``<root>/set_aside``, unchanged and with the reason.
+    """
+    spark = files.sparkSession
+    versions.write_version(files.join(lake.corrupt_lake_files(files), "path"), f"{root}/set_aside")
+    new = spark.read.parquet(versions.write_version(lake.compacted_files(files), f"{root}/files"))
+    return lake.scan_lake(new).select("day", lake.file_channel(F.col("path")).alias("channel_name"), "pos", "record")
+
+
+def remove_channels(tables: dict[str, DataFrame], lists: DataFrame, list_id: int, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write each table without the rows of a list's channels, and the marts of what remains.
+
+    ``tables`` are the exports, lake files, raw table, image files and detections by name.
+    Returns how many rows of each were removed and kept. Each table is a new version under
+    ``root``, so a run that stopped can simply be repeated.
+    """
+    spark = lists.sparkSession
+    named = ingest.normalize_channels(lists.where(F.col("list_id") == list_id))
+    # the channels of one list, a short text
+    listed = F.broadcast(named.select(channel_identity(F.col("channel")).alias("_channel")).distinct().withColumn("_listed", F.lit(True)))
+    owner = {
+        "channel_posts": F.col("channel_name"),
+        "lake_files": lake.file_channel(F.col("path")),
+        "message_store": F.col("channel_name"),
+        "image_files": image_channel(F.col("path")),
+        "object_detections": image_channel(F.col("image_path")),
+    }
+    counts = []
+    for name, table in tables.items():
+        judged = table.withColumn("_channel", channel_identity(owner[name])).join(listed, "_channel", "left")
+        removed = F.col("_listed").isNotNull()
+        versions.write_version(judged.where(~removed).select(*table.columns), f"{root}/{name}")
+        counts.append(
+            judged.agg(F.count_if(removed).alias("removed"), F.count_if(~removed).alias("kept")).select(F.lit(name).alias("table_name"), "*")
+        )
+    build_star_schema(versions.read_latest(spark, f"{root}/message_store", tables["message_store"]), f"{root}/marts", as_of)
+    return reduce(DataFrame.unionByName, counts)
+
+
 def update_post_history(posts: DataFrame, root: str, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Add fetched posts to the history table at ``root``; returns the whole history.
 

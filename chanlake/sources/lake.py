@@ -131,6 +131,54 @@ def corrupt_lake_files(files: DataFrame) -> DataFrame:
     return files.select("path", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def compacted_files(files: DataFrame) -> DataFrame:
+    """One file ``<day>/<channel>.json`` for all records of a day and channel, as ``(path, body, written_at)``.
+
+    Records keep all keys and values and are ordered by the path and place they had. A file
+    is a single JSON array, so its records meet in one task; a day of one channel bounds them.
+    """
+    kept = scan_lake(files).join(files.select("path", "written_at"), "path")
+    name = F.concat_ws("/", "day", F.concat(file_channel(F.col("path")), F.lit(".json")))
+    records = F.sort_array(F.collect_list(F.struct("path", "pos", "record")))["record"]
+    return kept.groupBy(name.alias("_name")).agg(records.alias("_records"), F.max("written_at").alias("written_at")).select(
+        F.col("_name").alias("path"), F.concat(F.lit("["), F.array_join("_records", ","), F.lit("]")).alias("body"), "written_at"
+    )
+
+
+#: Kinds of JSON values by the start of their Variant type.
+KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def lake_format_drift(files: DataFrame) -> DataFrame:
+    """Which keys lake records have, with which kinds of values, how often and since when.
+
+    The keys that a load reads also count where they are missing. Of a key that a record
+    repeats the last value counts.
+    """
+    expected = F.array(*[F.lit(c) for c in ["channel_name", *LAKE_RECORD_FIELDS]])
+    entries = F.map_entries(F.from_json("record", "map<string,variant>"))
+    typed = F.schema_of_variant(F.col("value"))
+    kind = F.when(F.col("value").isNull(), "null")
+    for start, name in KINDS.items():
+        kind = kind.when(typed.startswith(start), name)
+    records = scan_lake(files).select("path", entries.alias("entries")).withColumn("keys", F.array_distinct("entries.key"))
+    last = F.transform("keys", lambda key: F.element_at(F.filter("entries", lambda entry: entry["key"] == key), -1))
+    found = records.select("path", F.inline(last)).select("path", F.col("key").alias("field"), kind.otherwise("number").alias("kind"))
+    missing = records.select("path", F.explode(F.array_except(expected, "keys")).alias("field"), F.lit("missing").alias("kind"))
+    # one row per file, field and kind before the files' times are looked up
+    by_file = found.unionByName(missing).groupBy("path", "field", "kind").count()
+    return (
+        by_file.join(files.select("path", "written_at"), "path")
+        .groupBy("field", "kind")
+        .agg(
+            F.sum("count").alias("records"),
+            F.count_distinct(file_channel(F.col("path"))).alias("channels"),
+            F.min("written_at").alias("first_written"),
+            F.max("written_at").alias("last_written"),
+        )
+    )
+
+
 def lake_file_count(files: DataFrame, sample: int = 3) -> DataFrame:
     """Number of ``.json`` files and the ``sample`` smallest paths.
 

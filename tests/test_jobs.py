@@ -3,7 +3,7 @@
 import datetime as dt
 
 from chanlake.plans import jobs
-from chanlake.sources import lake
+from chanlake.sources import lake, versions
 from chanlake.sources.tables import CHANNEL_LISTS, CHANNEL_POSTS, IMAGE_FILES, LAKE_FILES, OBJECT_DETECTIONS, RAW_MESSAGES
 from chanlake.operators import ingest
 
@@ -62,7 +62,12 @@ def test_collected_lake_loads_into_the_raw_table(spark, scratch):
     )
     root = f"{scratch}/lake"
     jobs.collect_to_lake(lists, posts, images, root, 1, limit=5)
-    table = jobs.load_written_lake(spark, root, stored, f"{scratch}/table", AS_OF)
+    # a channel name that the raw table has no room for
+    long_name = spark.createDataFrame([(8, None, "x", False, None, 1, 0, 0, "2024-05-03", "c" * 101)], lake.WRITTEN_LAKE)
+    lake.write_lake(long_name, root)
+    table = jobs.load_written_lake(spark, root, stored, f"{scratch}/table", AS_OF, rejects_root=f"{scratch}/rejects")
+    rejects = spark.read.parquet(versions.version_path(f"{scratch}/rejects", 1))
+    assert [(r.message_id, r.reason) for r in rejects.collect()] == [(8, "channel_too_long")]
     got = {r.message_id: (r.channel_name, r.message_date, r.views, r.image_path, r.scraped_at) for r in table.collect()}
     # the stored load time stays; of two posts with one id the undated one is loaded last
     assert got == {
