@@ -56,32 +56,31 @@ def _rate(steps: list[np.ndarray], least: float) -> Column:
     return rate
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, most_steps: int = 10) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, targets: np.ndarray, least: float = 0.0, most_steps: int = 50) -> list[np.ndarray]:
     """Gradient steps after which expected domain tokens meet ``targets`` as nearly as rates allow.
 
     ``members`` has ``tokens`` and ``chances``. A document's rate follows from its chances
     and the steps alone, so that only sums by domain leave the executors: each step
-    is one aggregation over the table. They end when a step no longer takes a tenth off the
-    error, after ten at most: each makes the next aggregation longer.
+    is one aggregation over the table. The steps end when the error is below a thousandth,
+    or has not become smaller for five steps; the best ones count.
     """
     size = len(targets)
+    chance = [F.col("chances")[i] for i in range(size)]
 
-    def totals(weight: Column, by: Column | None = None) -> list[Column]:
-        return [F.coalesce(F.sum(weight * F.col("chances")[i] * (1 if by is None else by)), F.lit(0.0)) for i in range(size)]
+    def sums(*weights: Column) -> np.ndarray:
+        return np.array(members.agg(*[F.coalesce(F.sum(F.col("tokens") * w), F.lit(0.0)) for w in weights]).first(), float)
 
-    pairs = [c for j in range(size) for c in totals(F.col("tokens"), F.col("chances")[j])]
-    gram = np.array(members.agg(*pairs).first(), float).reshape(size, size)
-    inverse = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
+    inverse = np.linalg.pinv(sums(*[a * b for a in chance for b in chance]).reshape(size, size), rcond=1e-9, hermitian=True)
     steps: list[np.ndarray] = []
-    last = np.inf
-    while len(steps) < most_steps:
-        reached = np.array(members.agg(*totals(F.col("tokens") * _rate(steps, least))).first(), float)
-        error = np.abs(reached - targets).sum() / max(targets.sum(), 1)
-        if error < 1e-3 or error > last * 0.9:
-            break
-        last = error
-        steps.append(inverse @ (reached - targets))
-    return steps
+    best, best_error = 0, np.inf
+    while True:
+        excess = sums(*[_rate(steps, least) * c for c in chance]) - targets
+        error = np.abs(excess).sum() / max(targets.sum(), 1)
+        if error < best_error:
+            best, best_error = len(steps), error
+        if error < 1e-3 or len(steps) == most_steps or len(steps) - best >= 5:
+            return steps[:best]
+        steps.append(inverse @ excess)
 
 
 def _mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], least: float, fit: dict[str, int]):

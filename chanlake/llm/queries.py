@@ -81,7 +81,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, and whether it is good enough to keep."""
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return score_quality(documents, _table(spark, tables_dir, "labels")).select("doc_id", "quality_score", "accepted")
 
 

@@ -16,7 +16,7 @@ from chanlake.sources.storage import materialize
 
 #: Quote marks at the start of a line, with blanks between them.
 MARKS = r"^([ \t]*>)+"
-#: A line that only announces a quote.
+#: A line that only announces the quote right below it.
 ATTRIBUTION = r"(?i)^.{1,200}\bwrote:\s*$"
 #: Where a sentence ends within a paragraph.
 SENTENCE_END = r"(?<=[.!?\u2026\u0964\u1362]) |(?<=[\u3002\uff01\uff1f]) ?"
@@ -68,8 +68,12 @@ def split_quotes(messages: DataFrame, text: str) -> DataFrame:
     def announces(line: Column) -> Column:
         return F.lower(line["text"]).contains("wrote:") & line["text"].rlike(ATTRIBUTION)
 
+    def quoted_next(line: Column, at: Column) -> Column:
+        return F.coalesce(F.get("_all", at + 1)["level"] > line["level"], F.lit(False))
+
     # columns of their own, so that each is computed once for all its uses
-    table = messages.withColumn("_lines", F.filter(lines, lambda line: ~announces(line)))
+    table = messages.withColumn("_all", lines)
+    table = table.withColumn("_lines", F.filter("_all", lambda line, at: ~(quoted_next(line, at) & announces(line)))).drop("_all")
     table = table.withColumn(
         "_plain",
         F.transform(
@@ -218,7 +222,12 @@ def in_reply_order(linked: DataFrame, conversation: str = "conv_id", message: st
 def chat_messages(linked: DataFrame, role_column: str = "role", text_column: str = "text") -> DataFrame:
     """Linked messages with ``chat``, each message marked with its role for a chat template.
 
-    A message without a role counts as ``user``; a NULL text gives an empty message.
+    A message without a role counts as ``user``; a NULL text gives an empty message. A
+    backslash parts the signs of markers that a role or text holds itself, so that no text
+    can pass for another message.
     """
-    role, text = F.coalesce(role_column, F.lit("user")), F.coalesce(text_column, F.lit(""))
+    role, text = (
+        F.replace(F.coalesce(column, F.lit(default)), F.lit("<|"), F.lit("<\\|"))
+        for column, default in ((role_column, "user"), (text_column, ""))
+    )
     return linked.withColumn("chat", F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n<|end|>\n")))

@@ -27,8 +27,16 @@ def word_tokens(text: str) -> Column:
 
 
 def drawn(table: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """At most ``rows`` rows, chosen by a hash of their keys, so that every run draws the same."""
-    return table.orderBy(F.xxhash64(*keys), *keys).limit(rows)
+    """At most ``rows`` rows, chosen by a hash of their keys, so that every run draws the same.
+
+    Only rows below a bound of the hash are sorted, which about half as many again pass,
+    however large the table is.
+    """
+    count = table.count()
+    key = F.xxhash64(*keys)
+    if count > 2 * rows:
+        table = table.where(key < -(2**63) + int(2**64 * (1.5 * rows + 100) / count))
+    return table.orderBy(key, *keys).limit(rows)
 
 
 def common_tokens(sample: DataFrame, tokens: str, size: int, least: int = 2) -> list[str]:

@@ -106,24 +106,25 @@ def score_toxicity(
     of both classes every score is 0.
     """
     kept = [c for c in documents.columns if c.lower() not in ("score", "predicted")]
-    documents = documents.select(kept)
+    # whole rows, whose columns cannot clash with those made here
+    documents = documents.select(F.struct(*kept).alias("_row"), F.col("doc_id").alias("_doc"), F.col(text_column).alias("text"))
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").alias("_id"), F.col("toxic").cast("double").alias("label")
     )
     # at most twice fit_rows ids
     chosen = drawn(known.where("label = 1"), fit_rows, "_id").union(drawn(known.where("label = 0"), fit_rows, "_id"))
     sample = materialize(
-        documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-        .select("label", F.col(text_column).alias("text"), word_tokens(text_column).alias("tokens"))
+        documents.join(F.broadcast(chosen), F.col("_doc") == F.col("_id"))
+        .select("label", "text", word_tokens("text").alias("tokens"))
         .dropDuplicates(["text"])
         .repartition(4),
         "toxicity_sample",
     )
     if sample.select("label").distinct().count() < 2:
-        return documents.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return documents.select("_row.*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     terms, marked = _marked_tokens(sample, vocabulary)
 
-    voted = documents.select(F.col(text_column).alias("text"), word_tokens(text_column).alias("tokens"))
+    voted = documents.select("text", word_tokens("text").alias("tokens"))
     # as many rows as patterns of votes: 2 ** 14 at most
     patterns = voted.groupBy(_votes("tokens", "text", marked).alias("votes")).count().toPandas()
     voters = len(LEXICONS) + LEARNED_VOTERS + len(PATTERNS)
@@ -145,7 +146,7 @@ def score_toxicity(
     )
     training = counted(judged.select("tokens", F.inline(sides)), "tokens", terms, "words", binary=True)
     model = fit_logistic(training.where("weight > 0"), "words", "side", "weight")
-    tokens = documents.withColumn("_tokens", word_tokens(text_column))
+    tokens = documents.select("_row", word_tokens("text").alias("_tokens"))
     scored = model.transform(counted(tokens, "_tokens", terms, "words", binary=True))
     score = vector_to_array("words_chance")[1]
-    return scored.select(*kept, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return scored.select("_row.*", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

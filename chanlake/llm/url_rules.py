@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.sources.storage import materialize
+
 #: Hexadecimal digits of a digest that the join uses: 4 bytes.
 PREFIX_DIGITS = 8
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,14 +81,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         .select("host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("full"))
     )
     short = F.substring("full", 1, PREFIX_DIGITS) == F.substring("digest", 1, PREFIX_DIGITS)
+    # written, as the optimiser would otherwise join on the full digests
+    candidates = materialize(expressions.join(listed, short), "url_candidates")
     precedence = F.struct(F.length("rule"), "host_length", "rule_verdict")
     fitting = (
-        expressions.join(listed, short)
-        .where("full = digest")
+        candidates.where("full = digest")
         .groupBy("host", "path")
         .agg(F.max_by(F.struct("rule", F.col("rule_verdict").alias("verdict")), precedence).alias("best"))
     )
     kept = [c for c in judged.columns if c.lower() not in ("rule", "verdict")]
-    return judged.select(kept).join(fitting, ["host", "path"], "left").select(
-        *kept, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    # whole rows, whose columns cannot clash with those of the join
+    rows = judged.select("host", "path", F.struct(*kept).alias("row"))
+    return rows.join(fitting, ["host", "path"], "left").select(
+        "row.*", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
