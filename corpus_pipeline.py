@@ -11,7 +11,7 @@ from chanlake.llm.minhash_dedup import without_near_duplicates
 from chanlake.llm.piece_tokenizer import encode_texts
 from chanlake.llm.quality import score_quality
 from chanlake.llm.queries import LANGUAGE_WEIGHTS, piece_model
-from chanlake.sources.storage import fresh_location
+from chanlake.sources.storage import fresh_location, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +27,17 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return shorter.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Every row once. Only rows that repeat are shuffled; hashes find them."""
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeated_rows")
+    again = keyed.join(repeated, "_key", "left_semi").select(docs.columns).distinct()
+    return keyed.join(repeated, "_key", "left_anti").select(docs.columns).union(again)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return without_near_duplicates(docs)
+    """One document of each group that shares four fifths of its five-word shingles, and no row twice."""
+    return without_repeated_rows(without_near_duplicates(docs))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
