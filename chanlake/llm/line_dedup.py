@@ -1,25 +1,35 @@
 """Deleting passages that earlier documents already hold, by winnowing over line hashes.
 
-A window is the shortest run of whole lines that holds enough words. Its fingerprint is
-its smallest line hash, a choice that depends on the window alone: wherever a passage
-repeats, its windows select the same lines. Windows are joined to the first place that
-holds them, the match is extended line by line both ways, and the later copy goes.
+A window is a shortest run of whole lines that holds enough words, counted from any line
+forwards or backwards. Each window selects its smallest line hash: a choice that depends on
+the window alone, so copies of a passage select the same lines. Only these fingerprints are
+joined. Around each one that stands in two places, the match grows both ways over its
+windows for as long as an earlier place holds them, and the later copy goes.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_SCHEMA = (
-    "doc_id long, text_hash long, fingerprint long, window long, start int, size int, "
-    "before array<long>, after array<long>"
+from chanlake.sources.storage import materialize
+
+FINGERPRINTS = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("text_hash", pa.int64()),
+        ("fingerprint", pa.int64()),
+        ("windows", pa.list_(pa.int64())),
+        ("lows", pa.list_(pa.int32())),
+        ("highs", pa.list_(pa.int32())),
+    ]
 )
 
 
@@ -31,76 +41,72 @@ def _words(line: str) -> list[bytes]:
     return line.encode("utf-8", "surrogatepass").split()
 
 
-def line_windows(text: str | None, min_words: int) -> Iterator[tuple[int, int, int, int, list[int], list[int]]]:
-    """The windows of a text: fingerprint, hash, first line, number of lines, and the line hashes around it.
+def fingerprints(text: str | None, min_words: int) -> Iterator[tuple[int, list[int], list[int], list[int]]]:
+    """The selected lines of a text: hash, and the windows that select it as hashes, first lines and ends.
 
-    Lines are counted without blank ones. The lines around a window hold fewer than
-    ``min_words`` words on each side: those further away belong to windows of their own.
+    Lines are counted without blank ones. Of equal smallest hashes in a window, the first is selected.
     """
     lines = [words for line in (text or "").split("\n") if (words := _words(line))]
-    if not lines:
-        return
     hashes = [_hash(b" ".join(words)) for words in lines]
+    packed = np.array(hashes, np.int64).tobytes()
     total = np.cumsum([0, *map(len, lines)])
-    ends = np.searchsorted(total, total[:-1] + min_words)
-    firsts = np.searchsorted(total, total - min_words, side="right")
-    for start, end in enumerate(ends.tolist()):
-        if end > len(lines):
-            return
-        inside = hashes[start:end]
-        after = int(np.searchsorted(total, total[end] + min_words)) - 1
-        window = _hash(np.array(inside, np.int64).tobytes())
-        yield min(inside), window, start, end - start, hashes[firsts[start] : start][::-1], hashes[end:after]
-
-
-def _windows(min_words: int):
+    ends = np.searchsorted(total, total[:-1] + min_words).tolist()
+    starts = (np.searchsorted(total, total[1:] - min_words, side="right") - 1).tolist()
+    windows = {(low, high) for low, high in enumerate(ends) if high <= len(lines)}
+    windows |= {(low, high) for high, low in enumerate(starts, 1) if low >= 0}
+    selected = defaultdict(list)
+    for low, high in sorted(windows):
+        smallest = min(hashes[low:high])
+        selected[hashes.index(smallest, low)].append((_hash(packed[8 * low : 8 * high]), low, high))
+    for line, around in selected.items():
+        yield hashes[line], *map(list, zip(*around, strict=True))
+
+
+def _select(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.list_(pa.int64())] * 2
-        names = [field.split()[0] for field in WINDOW_SCHEMA.split(", ")]
         for batch in batches:
             rows = [
-                (doc, text_hash, *window)
+                (doc, text_hash, *found)
                 for doc, text_hash, text in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-                for window in line_windows(text, min_words)
+                for found in fingerprints(text, min_words)
             ]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            columns = zip(*rows, strict=True) if rows else [[]] * len(FINGERPRINTS)
+            arrays = [pa.array(column, field.type) for column, field in zip(columns, FINGERPRINTS, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=FINGERPRINTS)
 
     return run
 
 
-def _common(a: str, b: str) -> Column:
-    """Number of leading elements that two arrays share."""
-    equal = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(equal, False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(equal)).cast("int")
-
-
 def repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``(doc_id, text_hash, lows, highs)``: ranges of non-blank lines, from 0, that repeat an earlier passage.
 
     A passage is a run of whole lines with at least ``min_words`` words that stands in an
-    earlier document (by ``doc_id``) or earlier in the same one; white space within
-    lines does not count.
+    earlier document (by ``doc_id``) or wholly before this one in the same document; white
+    space within lines does not count. Every line of every such run is in a range: a line of
+    a repeated run is also in a repeated window. The selected lines are written once, so the
+    texts are read once.
     """
-    found = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
-    ).mapInArrow(_windows(min_words), WINDOW_SCHEMA)
-    place = F.struct("doc_id", "text_hash", "start")
-    around = F.struct(place.alias("place"), F.col("before").alias("first_before"), F.col("after").alias("first_after"))
-    first = found.groupBy("fingerprint", "window").agg(F.min(around).alias("first"), F.count("*").alias("places"))
-    matches = found.join(first.where("places > 1"), ["fingerprint", "window"]).where(place > F.col("first.place"))
+    schema = "doc_id long, text_hash long, fingerprint long, windows array<long>, lows array<int>, highs array<int>"
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    selected = materialize(texts.mapInArrow(_select(min_words), schema), "line_fingerprints")
+    shared = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    around = (
+        selected.join(shared, "fingerprint", "left_semi")
+        .select("doc_id", "text_hash", F.inline(F.arrays_zip("windows", "lows", "highs")))
+        .toDF("doc_id", "text_hash", "window", "low", "high")
+    )
+    # one comparison with the earliest place stands for those with all earlier ones
+    earliest = F.min(F.struct("doc_id", "text_hash", "low", "high")).alias("first")
+    first = around.groupBy("window").agg(earliest, F.count("*").alias("places")).where("places > 1")
+    document = F.struct("doc_id", "text_hash")
+    first_document = F.struct("first.doc_id", "first.text_hash")
+    later = (document > first_document) | (document.eqNullSafe(first_document) & (F.col("low") >= F.col("first.high")))
     return (
-        matches.select("*", "first.first_before", "first.first_after")
-        .select(
-            "doc_id",
-            "text_hash",
-            (F.col("start") - _common("before", "first_before")).alias("low"),
-            (F.col("start") + F.col("size") + _common("after", "first_after")).alias("high"),
-        )
-        .distinct()
+        around.join(first, "window")
+        .where(later)
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+        .agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+        .select("doc_id", "text_hash", F.col("ranges.low").alias("lows"), F.col("ranges.high").alias("highs"))
     )
 
 
@@ -111,13 +117,17 @@ def _without_lines(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Da
             kept.append(None)
             removed.append(0)
             continue
-        lines = [line for line in text.split("\n") if _words(line)]
-        depth = np.zeros(len(lines) + 1, int)
+        lines = text.split("\n")
+        filled = np.array([bool(_words(line)) for line in lines])
+        depth = np.zeros(filled.sum() + 1, int)
         np.add.at(depth, low, 1)
         np.add.at(depth, high, -1)
-        keep = np.cumsum(depth)[:-1] == 0
-        kept.append("\n".join(line for line, good in zip(lines, keep, strict=True) if good))
-        removed.append(int((~keep).sum()))
+        # the kept lines with words, between two edges that count as deleted
+        good = np.concatenate([[False], np.cumsum(depth)[:-1] == 0, [False]])
+        before = np.cumsum(filled)
+        keep = np.where(filled, good[before], good[before] | good[np.minimum(before + 1, len(good) - 1)])
+        kept.append("\n".join(line for line, stays in zip(lines, keep, strict=True) if stays))
+        removed.append(int((filled & ~keep).sum()))
     return pd.DataFrame({"text": kept, "removed": removed})
 
 
@@ -127,7 +137,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFra
     ``documents`` needs ``doc_id`` and ``text``. Adds ``removed_lines``, the number of
     lines deleted; all other columns stay, and so does every row. The first copy of each
     passage stays whole, in the document with the smallest ``doc_id``; a document without
-    an id comes before all others. A text that loses lines loses its blank lines too.
+    an id comes before all others. A blank line goes only if the lines on both its sides do.
 
     Texts that are NULL, empty or blank stay as they are; a text that repeats an earlier
     one wholly becomes empty. Rows that repeat both ``doc_id`` and text count as one

@@ -145,6 +145,56 @@ def test_line_dedup(spark):
     }
 
 
+def lines_left(rows, least):
+    """Texts without every line of a run that stands in an earlier row or wholly before it, by comparing all runs."""
+    split = [[line.split() for line in text.split("\n")] for text in rows]
+    runs = [
+        (tuple(map(tuple, lines[low:high])), doc, low, high)
+        for doc, lines in enumerate(split)
+        for low, high in itertools.combinations(range(len(lines) + 1), 2)
+        if sum(map(len, lines[low:high])) >= least
+    ]
+    places = {}
+    for run, *place in runs:
+        places.setdefault(run, []).append(place)
+    gone = {
+        (doc, line)
+        for run, doc, low, high in runs
+        if any(other < doc or (other == doc and end <= low) for other, _, end in places[run])
+        for line in range(low, high)
+    }
+    return [[" ".join(w) for n, w in enumerate(lines) if (doc, n) not in gone] for doc, lines in enumerate(split)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_line_dedup_equals_comparing_all_runs(spark, seed):
+    rng = random.Random(seed)
+    lines = [" ".join(words(rng, rng.choice([1, 2, 3, 7]))) for _ in range(5)]
+    rows = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 9))) for _ in range(40)]
+    got = without_repeated_lines(spark.createDataFrame(list(enumerate(rows)), DOCS), min_words=6).collect()
+    assert {r.doc_id: r.text for r in got} == {n: "\n".join(left) for n, left in enumerate(lines_left(rows, 6))}
+
+
+def test_line_dedup_of_odd_rows(spark):
+    rng = random.Random(5)
+    first, second, third = (" ".join(words(rng, 30)) for _ in range(3))
+    rows = [
+        (1, f"{first}\n{second}"),
+        (2, f"{first}\n{third}"),
+        (3, f"{first}\n{third}"),
+        (4, f"own\n\n{first}\n \n{second}\n\nwords"),
+        (5, " \n"),
+        (None, None),
+        (6, " ".join(words(rng, 200_000))),
+    ]
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 as removed_lines", "2 as low", "3 as window")
+    got = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
+    assert {i: r.text for i, r in got.items()} == dict(rows) | {3: "", 4: "own\n\n\nwords"}
+    assert {i: r.removed_lines for i, r in got.items() if r.removed_lines} == {3: 2, 4: 2}
+    assert got[1].low == 2
+    assert without_repeated_lines(docs.where("false")).isEmpty()
+
+
 def test_pieces_round_trip(spark):
     from sentencepiece import SentencePieceProcessor
 
