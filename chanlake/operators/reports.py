@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_DAYS
 from chanlake.functions.dates import ntz_literal
@@ -133,31 +135,33 @@ def term_mentions(raw: DataFrame, terms: Sequence[str], extra: Sequence[str] = (
     )
 
 
+def mention_totals(raw: DataFrame, terms: Sequence[str] = PRODUCT_TERMS, by: Sequence[str] = ()) -> DataFrame:
+    """Mentions and views of each term, for all rows or per value of the columns ``by``."""
+    mentions = term_mentions(raw, terms, ["views", *by]).groupBy("position", "product", *by)
+    return mentions.agg(F.count(F.lit(1)).alias("mentions"), F.sum("views").alias("_s"), F.count("views").alias("_n"))
+
+
+def ranked_products(totals: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
+    """The most mentioned terms of :func:`mention_totals`, ranked within each value of ``by``."""
+    _check_range("limit", limit, 1, 50)
+    # At most one row per term reaches each window.
+    ranking = Window.partitionBy(*by).orderBy(F.desc("mentions"), F.asc("position"))
+    return totals.select(
+        *by,
+        F.row_number().over(ranking).alias("rank"),
+        "product",
+        "mentions",
+        mean_half_up(F.col("_s"), F.col("_n")).alias("avg_views"),
+        F.count(F.lit(1)).over(Window.partitionBy(*by)).cast("int").alias("total_products_mentioned"),
+    ).filter(F.col("rank") <= limit)
+
+
 def top_products(
     raw: DataFrame, limit: int = 10, channel: str | None = None, terms: Sequence[str] = PRODUCT_TERMS
 ) -> DataFrame:
     """Most mentioned product terms with mean views of the mentioning posts."""
-    _check_range("limit", limit, 1, 50)
     source = raw.filter(F.col("channel_name") == F.lit(channel)) if channel else raw
-    per_term = (
-        term_mentions(source, terms, ["views"])
-        .groupBy("position", "product")
-        .agg(F.count(F.lit(1)).alias("mentions"), F.sum("views").alias("_s"), F.count("views").alias("_n"))
-    )
-    # At most len(terms) rows reach these windows.
-    ranking = Window.orderBy(F.desc("mentions"), F.asc("position"))
-    everything = Window.partitionBy()
-    return (
-        per_term.select(
-            F.row_number().over(ranking).alias("rank"),
-            "product",
-            "mentions",
-            mean_half_up(F.col("_s"), F.col("_n")).alias("avg_views"),
-            F.count(F.lit(1)).over(everything).cast("int").alias("total_products_mentioned"),
-        )
-        .filter(F.col("rank") <= limit)
-        .orderBy("rank")
-    )
+    return ranked_products(mention_totals(source, terms), limit).orderBy("rank")
 
 
 def keyword_mentions(raw: DataFrame, terms: Sequence[str] = MAIN_PRODUCT_TERMS) -> DataFrame:
@@ -260,23 +264,28 @@ def _messages_on(raw: DataFrame, days: int, as_of: dt.datetime) -> DataFrame:
     return raw.filter(F.col("message_date") >= ntz_literal(_window_start(as_of, days)))
 
 
+def daily_activity(raw: DataFrame, days: int, as_of: dt.datetime, by: Sequence[str] = ()) -> DataFrame:
+    """Posts and unrounded mean views per day of the trailing window, for all rows or per value of ``by``."""
+    daily = _messages_on(raw, days, as_of).groupBy(*by, F.to_date("message_date").alias("date"))
+    return daily.agg(F.count(F.lit(1)).alias("messages"), F.avg("views").alias("avg_views"))
+
+
 def channel_daily_activity(
     raw: DataFrame, channel: str, days: int = DEFAULT_DAYS, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """One channel's posts and unrounded mean views per day in the trailing window, newest first."""
-    rows = _messages_on(raw.filter(F.col("channel_name") == F.lit(channel)), days, as_of)
-    return (
-        rows.groupBy(F.to_date("message_date").alias("date"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.avg("views").alias("avg_views"))
-        .orderBy(F.desc("date"))
-    )
+    return daily_activity(raw.filter(F.col("channel_name") == F.lit(channel)), days, as_of).orderBy(F.desc("date"))
 
 
 def channel_activity_summary(raw: DataFrame, channel: str) -> DataFrame:
     """All-time summary of one channel; no rows for an unknown channel."""
-    rows = raw.filter(F.col("channel_name") == F.lit(channel))
+    return activity_summaries(raw.filter(F.col("channel_name") == F.lit(channel)))
+
+
+def activity_summaries(raw: DataFrame) -> DataFrame:
+    """All-time summary of every channel name."""
     return (
-        rows.groupBy("channel_name")
+        raw.groupBy("channel_name")
         .agg(
             F.count(F.lit(1)).alias("total_messages"),
             F.sum("views").alias("_s"),
@@ -338,11 +347,7 @@ def visual_by_channel(raw: DataFrame) -> DataFrame:
 
 def daily_trends(raw: DataFrame, days: int = DEFAULT_DAYS, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Posts and unrounded mean views per day in the trailing window, oldest first, with the period total."""
-    daily = (
-        _messages_on(raw, days, as_of)
-        .groupBy(F.to_date("message_date").alias("date"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.avg("views").alias("avg_views"))
-    )
+    daily = daily_activity(raw, days, as_of)
     # One row per calendar day reaches this window.
     return daily.select(
         "date", "messages", "avg_views", F.sum("messages").over(Window.partitionBy()).alias("total_messages")
@@ -641,3 +646,47 @@ def health_topic_trends(facts: DataFrame, channels: DataFrame, dates: DataFrame,
     whole = named.withColumn("_first", once).where("position = _first").cube("week_start", "channel_type").agg(*counts)
     by_topic = named.cube("week_start", "channel_type", "topic").agg(*counts).where(F.col("topic").isNotNull())
     return by_topic.unionByName(whole.withColumn("topic", F.lit(None).cast("string")))
+
+
+def channel_posting_hours(raw: DataFrame) -> DataFrame:
+    """Dated posts and unrounded mean views per channel name (as stored) and hour of the day in UTC."""
+    dated = raw.where(F.col("message_date").isNotNull()).groupBy("channel_name", F.hour("message_date").alias("hour"))
+    return dated.agg(F.count("*").alias("posts"), F.avg("views").alias("avg_views"))
+
+
+#: The widest requests that the reports answer.
+MAX_PRODUCTS, MAX_DAYS = 50, 30
+
+
+def _metrics(report: str, rows: DataFrame, key: str | None = None, channel: str | None = None) -> DataFrame:
+    """One row per row and numeric column of a report."""
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    values = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value")) for name in numbers])
+    item, owner = ((F.col(name) if name else F.lit(None)).cast("string") for name in (key, channel))
+    return rows.select(F.lit(report).alias("report"), owner.alias("channel"), item.alias("item"), F.inline(values))
+
+
+def all_reports(raw: DataFrame, mentions: DataFrame, detection_table: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every report on all channels and on each one, as ``(report, channel, item, metric, value)``.
+
+    ``mentions`` are the :func:`mention_totals` of ``raw`` by ``channel_name``. Reports per
+    channel are grouped by it, so their number of jobs does not grow with the channels.
+    ``channel`` is NULL for reports on everything, and ``item`` for reports of one row. Posts
+    with an empty channel name count in the former only.
+    """
+    named = F.col("channel_name") != ""
+    overall = mentions.groupBy("position", "product").agg(*[F.sum(c).alias(c) for c in ("mentions", "_s", "_n")])
+    by_channel = ["channel_name"]
+    parts = [
+        _metrics("message_stats", message_stats(raw, as_of)),
+        _metrics("channel_counts", channel_counts(raw), "channel_name"),
+        _metrics("top_products", ranked_products(overall, MAX_PRODUCTS), "product"),
+        _metrics("visual_overall", visual_overall(raw)),
+        _metrics("visual_by_channel", visual_by_channel(raw), "channel_name"),
+        _metrics("daily_trends", daily_trends(raw, MAX_DAYS, as_of), "date"),
+        _metrics("image_analysis", image_analysis(detection_table), "category"),
+        _metrics("top_products", ranked_products(mentions.where(named), MAX_PRODUCTS, by_channel), "product", "channel_name"),
+        _metrics("channel_activity_summary", activity_summaries(raw.where(named)), "channel", "channel"),
+        _metrics("channel_daily_activity", daily_activity(raw.where(named), MAX_DAYS, as_of, by_channel), "date", "channel_name"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import defaults as D
-from chanlake.operators import coverage, images, ingest, marts, quality, reports, staging
+from chanlake.operators import coverage, images, ingest, marts, price_lists, quality, reports, staging
 from chanlake.plans import jobs
 from chanlake.sources import lake, results, versions
 from chanlake.sources.storage import fresh_location
@@ -690,3 +690,19 @@ def refresh_marts_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_marts_after_load(
         _files(spark, tables_dir), _raw(spark, tables_dir), fresh_location(spark, "refresh_marts"), as_of=D.DEFAULT_AS_OF
     )
+
+
+def price_list_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's current price per item of its price lists, next to the lowest in any channel."""
+    return price_lists.price_list_catalog(_raw(spark, tables_dir), D.DEFAULT_AS_OF)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computes and stores every report, for all channels and for each; returns the stored rows."""
+    detections = images.detection_rows(_enriched(spark, tables_dir))
+    return jobs.publish_reports(_raw(spark, tables_dir), detections, fresh_location(spark, "reports"), D.DEFAULT_AS_OF)
+
+
+def channel_posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and mean views per channel and hour of the day."""
+    return reports.channel_posting_hours(_raw(spark, tables_dir))

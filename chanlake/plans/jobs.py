@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from chanlake.defaults import DEFAULT_AS_OF, DEFAULT_COLLECT_LIMIT, DEFAULT_RANGE_WIDTH
 from chanlake.functions.paths import image_channel, parent_dir_name
 from chanlake.functions.text import channel_identity
-from chanlake.operators import history, images, ingest, marts, quality, staging
+from chanlake.operators import history, images, ingest, marts, quality, reports, staging
 from chanlake.sources import lake, parts, results, versions
 from chanlake.sources.storage import materialize
 from chanlake.sources.tables import MESSAGE_FIELDS, RAW_MESSAGES
@@ -485,6 +485,29 @@ def read_published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(found.path)
 
 
+def publish_reports(raw: DataFrame, detection_table: DataFrame, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Compute every report, for all channels and for each, and store them for lookups; returns the stored rows.
+
+    All reports come from the same files of ``raw`` and become visible together, as one new
+    version; until then readers get the earlier one. Texts are searched for products once.
+    Rows are stored by report and channel, so that a lookup reads little.
+    """
+    mentions = materialize(reports.mention_totals(raw, by=["channel_name"]), "mention_totals")
+    rows = reports.all_reports(raw, mentions, detection_table, as_of)
+    by_report = rows.repartition("report", "channel").sortWithinPartitions("report", "channel", "item")
+    return raw.sparkSession.read.schema(rows.schema).parquet(versions.write_version(by_report, root))
+
+
+def read_report(spark: SparkSession, root: str, report: str, channel: str | None = None) -> DataFrame:
+    """``(item, metric, value)`` of a stored report, on one channel or on everything."""
+    latest = versions.latest_version(spark, root)
+    if latest is None:
+        raise FileNotFoundError(f"no reports have been published under {root}")
+    stored = spark.read.parquet(versions.version_path(root, *latest))
+    owner = F.col("channel").isNull() if channel is None else F.col("channel") == channel
+    return stored.where((F.col("report") == report) & owner).select("item", "metric", "value")
+
+
 def refresh_marts_after_load(
     files: DataFrame,
     initial: DataFrame,

@@ -21,10 +21,12 @@ QUERIES = [
     "lake_merge_first_wins", "coerce_raw", "load_rejects", "upsert_messages", "replace_messages", "lake_scan",
     "lake_scan_corrupt", "lake_file_count", "collect_to_lake", "load_lake_to_store", "image_types_by_channel", "weekly_trends_by_channel", "price_changes_by_product", "channel_reach",
     "shared_ads", "load_coverage_by_channel", "post_history", "product_availability_by_channel", "health_topic_trends",
-    "lake_format_drift", "compact_lake", "publish_checked_marts",
+    "lake_format_drift", "compact_lake", "publish_checked_marts", "price_list_catalog", "channel_posting_hours",
 ]
 KEYS = {
     "shared_ads": ["ad"],
+    "price_list_catalog": ["item", "channel_name"],
+    "channel_posting_hours": ["channel_name", "hour"],
     "load_coverage_by_channel": ["channel_name"],
     "post_history": ["channel_name", "message_id", "version"],
     "health_topic_trends": ["week_start", "channel_type", "topic"],
