@@ -22,7 +22,7 @@ from chanlake.llm.vantage_tree import nearest_by_vantage_trees
 URL_RULES = [
     ("org/", "allow"),
     ("example.org/es/", "block"),
-    ("example.org/en/1", "allow"),
+    ("example.org/en/1", "block"),
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 ]
