@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.llm.text_models import common_tokens, counted, drawn, fit_logistic, words
@@ -29,15 +29,20 @@ SHAPES, WORDS = 300, 2000
 SOURCES = 32
 
 
+def _occurrences(text: Column, mark: str) -> Column:
+    """How often an ASCII character occurs; much cheaper than matching a pattern."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark), F.lit("")))
+
+
 def _with_views(documents: DataFrame) -> DataFrame:
     """``documents`` with ``_words``, ``_shapes`` and ``_repeats`` for the text view, and ``_page`` for the other."""
     plain = F.coalesce("text", F.lit(""))
     # runs of letters become one letter: "THAT!! is" gives "A!! a"
     shape = F.regexp_replace(F.regexp_replace(plain, r"\p{Lu}+", "A"), r"[\p{L}&&[^A]]+", "a")
     out = documents.withColumn("_shape", shape).withColumn("_shapes", F.split("_shape", r"\s+"))
-    tokens, lines = F.size("_shapes"), F.regexp_count(plain, F.lit("\n")) + 1
-    capitals = F.length("_shape") - F.length(F.translate("_shape", "A", ""))
-    marks = F.length(F.translate("_shape", "Aa \t\r\n", ""))
+    tokens, lines = F.size("_shapes"), _occurrences(plain, "\n") + 1
+    capitals = _occurrences(F.col("_shape"), "A")
+    marks = F.length(F.regexp_replace("_shape", r"[Aa \t\r\n]+", ""))
     page = [
         *(F.coalesce((F.col("lang") == code).cast("double"), F.lit(0.0)) for code in LANGUAGES),
         *((F.pmod(F.xxhash64("source"), F.lit(SOURCES)) == i).cast("double") for i in range(SOURCES)),
@@ -48,7 +53,8 @@ def _with_views(documents: DataFrame) -> DataFrame:
         capitals / tokens,
         marks / tokens,
     ]
-    repeats = F.regexp_count(plain, F.lit(r"(?<!\S)(\S+)\s+\1(?!\S)")) / tokens
+    # each word is taken whole, without trying its beginnings; the space stands before the first one
+    repeats = F.regexp_count(F.concat(F.lit(" "), plain), F.lit(r"\s((?>\S+))\s+\1(?!\S)")) / tokens
     out = out.withColumns({"_repeats": repeats, "_words": words("text")})
     return out.withColumn("_page", F.array(*(x.cast("double") for x in page))).drop("_shape")
 

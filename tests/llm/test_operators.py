@@ -368,6 +368,25 @@ def test_mixing_meets_targets(spark):
     assert mixed.columns == table.columns and mixed.select("doc_id").distinct().count() == 401
 
 
+def test_quality_views_count_lines_capitals_marks_and_repeats(spark):
+    # per text: lines, runs of capitals, marks and words said twice in a row, among so many words
+    texts = {
+        "": (1, 0, 0, 0, 1),
+        "so so": (1, 0, 0, 1, 2),
+        "so so so\nso  so": (2, 0, 0, 2, 5),
+        "a ab ab. AB\tab ab": (1, 1, 1, 1, 6),
+        "ÄÖ ÄÖ!!\r\n\n–– ––": (3, 2, 6, 1, 4),
+        " no\u00a0no no\u00a0no ": (1, 0, 2, 1, 4),
+    }
+    rows = [(i, text, "en", "web") for i, text in enumerate(texts)]
+    viewed = quality._with_views(spark.createDataFrame(rows, f"{DOCS}, lang string, source string"))
+    for row in viewed.collect():
+        lines, capitals, marks, repeats, tokens = texts[row.text]
+        assert row._repeats == pytest.approx(repeats / tokens)
+        expected = [np.log1p(lines), np.log1p(tokens / lines), len(row.text) / tokens, capitals / tokens, marks / tokens]
+        assert row._page[-5:] == pytest.approx(expected)
+
+
 def test_columns_of_the_input_never_clash(spark):
     names = ["label", "words", "page", "best", "_id", "text_view", "_row", "_words", "votes", "host_length"]
     own = {name: F.concat(F.lit("own "), F.col("doc_id")) for name in names}
