@@ -9,6 +9,7 @@ model) and the bytes that spell out unknown characters.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
@@ -26,10 +27,12 @@ MARKER = "▁"
 #: Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-#: Characters of distinct words that a Python worker remembers with their ids before it starts anew.
-REMEMBERED = 2_000_000
-#: Texts worked on at once; split into words they need many times their own memory.
-TEXTS_AT_ONCE = 100
+#: Bytes of text, or ids, worked on at once: with more, fewer words are encoded again, but memory grows.
+WORKED_ON_AT_ONCE = 4_000_000
+#: Distinct words encoded as one line; a call for each word costs more than its encoding.
+WORDS_IN_LINE = 100
+#: Lines given to the libraries at once; their results need many times the memory of the ids.
+LINES_AT_ONCE = 100
 
 
 @dataclass
@@ -121,8 +124,13 @@ def _spelling(piece: str, kind: int) -> bytes:
     return {CONTROL: b"", UNKNOWN: " \u2047 ".encode()}.get(kind, piece.replace(MARKER, " ").encode())
 
 
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    """Where lists of these sizes begin and end when laid end to end."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
 class PieceEncoder:
-    """Encodes and decodes texts, and compares each new word with the sentencepiece library."""
+    """Encodes texts by their distinct words, and compares each of these with the sentencepiece library."""
 
     def __init__(self, data: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -132,13 +140,10 @@ class PieceEncoder:
         self.tokenizer = build_tokenizer(self.model)
         self.library = SentencePieceProcessor(model_proto=data)
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
-        # where no piece goes on after a word, words can be encoded, and remembered, one by one
-        alone = not any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece, _, _ in self.model.pieces)
-        self.part = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+" if alone else "(?s).+")
-        self.spelling = pa.array([_spelling(piece, kind) for piece, _, kind in self.model.pieces], pa.binary())
-        self.known: dict[str, array] = {}
-        self.remembered = 0
-        self.differing: set[str] = set()
+        # where no piece goes on after a word, the ids of a word do not depend on the words around it
+        self.alone = not any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece, _, _ in self.model.pieces)
+        self.marked = np.array([piece.startswith(MARKER) for piece, _, _ in self.model.pieces])
+        self.blank = np.array([piece.endswith(MARKER) for piece, _, _ in self.model.pieces])
 
     def normalise(self, text: str) -> str:
         """The text with the model's character map and space rules, and markers for spaces."""
@@ -150,43 +155,98 @@ class PieceEncoder:
             text = " " + text
         return text.replace(" ", MARKER)
 
-    def learn(self, parts: set[str]) -> None:
-        """Encode parts not seen before, many at once and on several threads."""
-        if self.remembered > REMEMBERED:
-            self.known, self.differing, self.remembered = {}, set(), 0
-        new = [part for part in parts if part not in self.known]
-        self.remembered += sum(map(len, new))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        # the library puts the first marker back itself
-        plain = [part.removeprefix(MARKER) if self.model.dummy_prefix else part for part in new]
-        for part, given, expected in zip(new, encoded, self.library.encode(plain), strict=True):
-            # the library gives nothing for a space alone
-            if part != MARKER and given.ids != expected:
-                self.differing.add(part)
-            self.known[part] = array("i", expected if part in self.differing else given.ids)
-
-    def encode(self, texts: list[str | None]) -> tuple[list[array | None], list[bool | None]]:
-        """Ids of each text, and whether the tokenizers library alone gave them."""
-        split = [None if text is None else self.part.findall(self.normalise(text)) for text in texts]
-        self.learn({part for parts in split if parts for part in parts})
-        ids, same = [], []
-        for parts in split:
-            if parts is None:
-                ids.append(None)
-                same.append(None)
-                continue
-            found = array("i")
-            for part in parts:
-                found.extend(self.known[part])
-            ids.append(found)
-            same.append(not self.differing or self.differing.isdisjoint(parts))
-        return ids, same
+    def split(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """The words of all texts, each with the markers before it, and where those of each text begin and end."""
+        _, offsets, letters = texts.buffers()
+        ends = np.frombuffer(offsets, np.int32)[: len(texts) + 1]
+        found = np.zeros(ends[-1] + 1, bool)
+        if self.alone and letters:
+            first, second, third = MARKER.encode()
+            data = np.frombuffer(letters, np.uint8)[: ends[-1]]
+            marked = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            found[: len(marked)] = marked
+            # further markers in a row begin no word
+            found[3 : len(marked)] &= ~marked[:-3]
+        found[ends] = True
+        begins = np.flatnonzero(found).astype(np.int32)
+        return pa.StringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), letters), np.searchsorted(begins, ends)
+
+    def encode_lines(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all lines end to end, their number in each, and whether the tokenizers library alone gave them."""
+        flat, sizes, same = array("i"), [], []
+        for start in range(0, len(lines), LINES_AT_ONCE):
+            some = lines[start : start + LINES_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            # the library puts the first marker back itself
+            plain = [line.removeprefix(MARKER) if self.model.dummy_prefix else line for line in some]
+            for line, given, expected in zip(some, encoded, self.library.encode(plain, num_threads=1), strict=True):
+                ids = given.ids
+                # the library gives nothing for a space alone
+                same.append(line == MARKER or ids == expected)
+                flat.extend(ids if same[-1] else expected)
+                sizes.append(len(ids if same[-1] else expected))
+        return np.array(flat, np.int32), np.array(sizes, np.int32), np.array(same, bool)
+
+    def encode_words(self, words: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Ids of each word, and whether the tokenizers library alone gave them.
+
+        Many words make a line. Lines in which the libraries differ, or whose ids do not fall
+        into as many words, are encoded again word by word.
+        """
+        fresh = np.arange(len(words)) % WORDS_IN_LINE == 0
+        if self.alone:
+            # a word without a marker, or after markers alone, would grow together with the one before it
+            fresh |= ~pc.starts_with(words, MARKER).to_numpy(False)
+            fresh[1:] |= pc.ends_with(words, MARKER).to_numpy(False)[:-1]
+        else:
+            fresh[:] = True
+        lines = np.append(np.flatnonzero(fresh), len(words))
+        _, offsets, letters = words.buffers()
+        offsets = pa.py_buffer(np.frombuffer(offsets, np.int32)[lines])
+        flat, sizes, same = self.encode_lines(pa.StringArray.from_buffers(len(lines) - 1, offsets, letters).to_pylist())
+
+        ends = _offsets(sizes)
+        begins = np.zeros(len(flat) + 1, bool)
+        if self.alone:
+            begins[:-1] = self.marked[flat]
+            begins[1:-1] &= ~self.blank[flat[:-1]]
+        begins[ends] = True
+        begins = np.flatnonzero(begins).astype(np.int32)
+        found = np.diff(np.searchsorted(begins, ends))
+        whole = same & (found == np.diff(lines))
+        ids = pa.ListArray.from_arrays(begins, pa.array(flat)).filter(pa.array(np.repeat(whole, found)))
+
+        same = np.repeat(whole, np.diff(lines))
+        again = np.flatnonzero(~same)
+        order = np.argsort(np.append(np.flatnonzero(same), again))
+        flat, sizes, same[again] = self.encode_lines(words.take(pa.array(again)).to_pylist())
+        rest = pa.ListArray.from_arrays(_offsets(sizes), pa.array(flat))
+        return pa.concat_arrays([ids, rest]).take(pa.array(order)), same
+
+    def encode(self, texts: pa.StringArray) -> tuple[pa.ListArray, np.ndarray, pa.Array]:
+        """Ids of each text, their number, and whether the tokenizers library alone gave them."""
+        missing = texts.is_null()
+        words, ends = self.split(pa.array(["" if t is None else self.normalise(t) for t in texts.to_pylist()], pa.string()))
+        words = words.dictionary_encode()
+        ids, same = self.encode_words(words.dictionary)
+        places = words.indices.to_numpy()
+        offsets = _offsets(pc.list_value_length(ids).to_numpy()[places])[ends]
+        differing = np.diff(_offsets(~same[places])[ends])
+        found = pa.ListArray.from_arrays(pa.array(offsets), ids.take(words.indices).flatten(), mask=missing)
+        return found, np.diff(offsets), pa.array(differing == 0, mask=missing.to_numpy(False))
+
+
+class PieceDecoder:
+    """Puts texts together from the bytes that pieces stand for."""
+
+    def __init__(self, data: bytes):
+        self.model = parse_model(data)
+        self.spelling = pa.array([_spelling(piece, kind) for piece, _, kind in self.model.pieces], pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of ids stand for; bytes that are no valid text become replacement characters."""
         pieces = self.spelling.take(ids.flatten())
-        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-        offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+        offsets = pa.array(_offsets(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=ids.is_null()), b"")
         try:
             texts = texts.cast(pa.string())
@@ -203,6 +263,12 @@ def _encoder(data: bytes, threads: int) -> PieceEncoder:
     return PieceEncoder(data)
 
 
+@functools.lru_cache(maxsize=2)
+def _decoder(data: bytes) -> PieceDecoder:
+    """The decoder of a Python worker, built once."""
+    return PieceDecoder(data)
+
+
 def _added(table: DataFrame, column: str, function: Callable, new: str) -> DataFrame:
     """``table`` with the columns ``new`` that ``function`` makes of batches of one column."""
     names = {field.split()[0] for field in new.split(", ")}
@@ -212,8 +278,12 @@ def _added(table: DataFrame, column: str, function: Callable, new: str) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            values = batch.column(position)
+            sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+            group = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64) // WORKED_ON_AT_ONCE
+            starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+            for start, end in itertools.pairwise(starts):
+                part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, *function(part.column(position))], names=schema.names)
 
     return kept.mapInArrow(run, schema)
@@ -237,12 +307,8 @@ def encode_texts(documents: DataFrame, model: bytes, text_column: str = "text",
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, same = _encoder(shared.value, threads).encode(texts.to_pylist())
-        sizes = np.array([0 if i is None else len(i) for i in ids], np.int32)
-        offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-        flat = np.concatenate([np.empty(0, np.int32), *(np.frombuffer(i, np.int32) for i in ids if i)])
-        missing = pa.array([i is None for i in ids], pa.bool_())
-        return [pa.ListArray.from_arrays(offsets, pa.array(flat), mask=missing), pa.array(sizes), pa.array(same, pa.bool_())]
+        ids, sizes, same = _encoder(shared.value, threads).encode(texts)
+        return [ids, pa.array(sizes), same]
 
     return _added(documents, text_column, encode, "token_ids array<int>, n_tokens int, parity boolean")
 
@@ -255,6 +321,6 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "token_ids"
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(ids: pa.Array) -> list[pa.Array]:
-        return [_encoder(shared.value, 1).decode(ids)]
+        return [_decoder(shared.value).decode(ids)]
 
     return _added(encoded, ids_column, decode, "decoded string")

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from chanlake.llm.domain_mixing import mixed_documents, mixing_rates
 from chanlake.llm.knn_join import nearest_by_inner_product
 from chanlake.llm.line_dedup import without_repeated_lines
 from chanlake.llm.minhash_dedup import near_duplicates
-from chanlake.llm.piece_tokenizer import BYTE, decode_texts, encode_texts, parse_model, read_model
+from chanlake.llm.piece_tokenizer import BYTE, PieceEncoder, decode_texts, encode_texts, parse_model, read_model
 from chanlake.llm.quality import score_quality
 from chanlake.llm.queries import page_verdicts
 from chanlake.llm.quote_links import chat_messages, in_reply_order, link_quotes
@@ -241,6 +242,40 @@ def test_pieces_of_a_model_that_merges_spaces(spark):
         assert row.token_ids == library.encode(row.text) and row.parity
 
 
+def test_distinct_words_are_encoded_once_and_many_at_a_time():
+    data = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = PieceEncoder(data)
+    library, given = encoder.library, []
+
+    class Counted:
+        def encode(self, lines, **settings):
+            given.extend(lines)
+            return library.encode(lines, **settings)
+
+    encoder.library = Counted()
+    rng = random.Random(8)
+    texts = [" ".join(["The", *words(rng, 400)]) for _ in range(50)]
+    ids, sizes, same = encoder.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert sizes.tolist() == [len(i) for i in library.encode(texts)] and set(same.to_pylist()) == {True}
+    distinct = {word for text in texts for word in text.split()}
+    assert len(given) <= len(distinct) / 50
+    # every word but the first of a line has its marker
+    assert sum(line.count("▁") + 1 for line in given) == len(distinct)
+
+
+def test_words_next_to_each_other_keep_their_pieces():
+    data = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = PieceEncoder(data)
+    rng = random.Random(9)
+    # text made up for the test
+    parts = [" ", "  ", "a", "the", " of", "\n", "\0", "é", "日", "🙂", "<s>"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000))]
+    ids, _, same = encoder.encode(pa.array(texts))
+    assert ids.to_pylist() == [None if text is None else encoder.library.encode(text) for text in texts]
+    assert same.to_pylist() == [None, *[True] * 2001]
+
+
 def test_bytes_that_are_no_text_are_replaced(spark):
     data = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     first = next(i for i, (_, _, kind) in enumerate(parse_model(data).pieces) if kind == BYTE)
