@@ -147,6 +147,8 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFra
     here = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     # only texts that lose lines go to Python
     shortened = F.pandas_udf(_without_lines, "text string, removed int")
+    # else a filter on the result would shorten every text a second time, in Python workers of its own
+    shortened = shortened.asNondeterministic()
     changed = shortened(F.when(F.col("_hash").isNotNull(), F.col("text")), "_lows", "_highs")
     columns = [c for c in documents.columns if c.lower() != "removed_lines"]
     return (

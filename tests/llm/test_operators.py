@@ -213,6 +213,13 @@ def test_line_dedup_of_odd_rows(spark):
     assert without_repeated_lines(docs.where("false")).isEmpty()
 
 
+def test_filter_on_line_dedup_shortens_texts_once(spark):
+    docs = spark.createDataFrame([(1, "a b\nc d"), (2, "a b\nc d"), (3, "a b\ne f")], DOCS)
+    left = without_repeated_lines(docs, min_words=2).where("removed_lines = 0 or text != ''")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "a b\nc d", 3: "e f"}
+
+
 def test_pieces_round_trip(spark):
     from sentencepiece import SentencePieceProcessor
 
